@@ -19,6 +19,9 @@ from pyspark.sql.types import TimestampType
 # 'Infinity', which the loader must treat as unreadable.
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# A time of day followed by a zone designator: 'Z' or an offset such as +03:00.
+ZONED_TIME_TEXT = r"(?i)[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?\s*(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+
 # A JSON pair whose first item is an integer: captures that integer's text.
 LEADING_INTEGER = r"^\[\s*(-?[0-9]+)\s*[,\]]"
 
@@ -54,13 +57,36 @@ def to_long_or_zero(c) -> Column:
 
 def load_time(fetched_at) -> Column:
     """The version stamp of a response's rows: its fetch time cut to whole seconds."""
-    return F.date_trunc("second", _col(fetched_at))
+    return _whole_seconds(_col(fetched_at))
+
+
+def _whole_seconds(ts) -> Column:
+    return F.timestamp_seconds(F.unix_seconds(ts))
+
+
+def _utc_wall_clock_seconds(ntz: Column) -> Column:
+    """Epoch seconds of a zone-less date-time read as UTC wall-clock time."""
+    return (
+        F.unix_date(ntz.cast("date")).cast("bigint") * F.lit(_SECONDS_PER_DAY)
+        + F.hour(ntz) * F.lit(3600)
+        + F.minute(ntz) * F.lit(60)
+        + F.floor(F.second(ntz))
+    )
 
 
 def parse_timestamp_or_now(text, load_ts) -> Column:
-    """ISO-8601 text to a UTC instant in whole seconds; unreadable or missing text gives load_ts."""
-    parsed = F.try_to_timestamp(_col(text).cast("string"))
-    return F.date_trunc("second", F.coalesce(parsed, _col(load_ts)))
+    """ISO-8601 text to a UTC instant in whole seconds; unreadable or missing text gives load_ts.
+
+    Text with a trailing ``Z`` or offset is read as that instant; text without
+    one is read as UTC wall-clock time, whatever the session time zone is.
+    Fractional seconds are dropped, not rounded.
+    """
+    text = F.trim(_col(text).cast("string"))
+    has_offset = text.rlike(ZONED_TIME_TEXT)
+    zoned = _whole_seconds(F.try_to_timestamp(text))
+    local = F.timestamp_seconds(_utc_wall_clock_seconds(text.try_cast("timestamp_ntz")))
+    parsed = F.when(has_offset, zoned).otherwise(local)
+    return F.coalesce(parsed, _whole_seconds(_col(load_ts)))
 
 
 def utc_date(ts) -> Column:
