@@ -17,7 +17,7 @@ from pyspark.sql.types import TimestampType
 # Text that is wholly a decimal or exponent number, such as '7', '-12.9' or
 # '1.5E12'.  Spark's own cast would also accept forms like '1d', '0x1p3' or
 # 'Infinity', which the loader must treat as unreadable.
-NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # A time of day followed by a zone designator: 'Z' or an offset such as +03:00.
 ZONED_TIME_TEXT = r"(?i)[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?\s*(z|[+-][0-9]{2}(:?[0-9]{2})?)$"

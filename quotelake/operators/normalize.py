@@ -41,26 +41,40 @@ def coerced_elements(decoded: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def quotes_of(elements: DataFrame) -> DataFrame:
+    """The accepted rows of :func:`coerced_elements`, in the raw market table's columns."""
+    return elements.where(F.col("reason").isNull()).select(*names(RAW_MARKET))
+
+
+def refused_objects_of(elements: DataFrame) -> DataFrame:
+    """The refused rows of :func:`coerced_elements`, once per response and position."""
+    rejected = elements.where(F.col("reason").isNotNull())
+    return rejected.select("response_id", "position", F.col("raw_id").alias("id"), "reason").dropDuplicates(
+        ["response_id", "position"]
+    )
+
+
 def normalize_market(decoded: DataFrame) -> DataFrame:
     """Typed raw quote rows (the raw market table's fourteen columns).
 
     Every landing counts: a response landed twice yields its rows twice,
     which the cleaned layer's deduplication absorbs.
     """
-    return coerced_elements(decoded).where(F.col("reason").isNull()).select(*names(RAW_MARKET))
+    return quotes_of(coerced_elements(decoded))
 
 
 def reject_market_objects(decoded: DataFrame) -> DataFrame:
     """Snapshot elements that cannot become raw quotes, once per response and position."""
-    rejected = coerced_elements(decoded).where(F.col("reason").isNotNull())
-    return rejected.select("response_id", "position", F.col("raw_id").alias("id"), "reason").dropDuplicates(
-        ["response_id", "position"]
-    )
+    return refused_objects_of(coerced_elements(decoded))
 
 
 def normalize_history(decoded: DataFrame) -> DataFrame:
     """Typed raw history rows: one per readable ``prices`` pair of every landing."""
-    pairs = history_pairs(decoded)
+    return points_of(history_pairs(decoded))
+
+
+def points_of(pairs: DataFrame) -> DataFrame:
+    """Raw history rows of the readable pairs given by :func:`history_pairs`."""
     return pairs.select(
         epoch_ms_to_date("ts_ms").alias("date"),
         "price",

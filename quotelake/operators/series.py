@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, date_literal, on_utc_day, utc_date
+from ..plans.checkpoints import shared_checkpoint_dir
 from ..schemas import CLEANED_HISTORY, CLEANED_MARKET, WATCHLIST, names
 
 CLEANED_MARKET_COLUMNS = names(CLEANED_MARKET)
@@ -189,9 +190,13 @@ def global_rank(rows: DataFrame, order: Sequence[Column], name: str = "rank") ->
     Rows are range-partitioned and sorted by ``order``; each partition numbers
     its rows locally, and a table of per-partition counts (one row per
     partition, so its size is bounded by the partition count, not the data)
-    supplies each partition's offset.
+    supplies each partition's offset.  The partitioned rows are checkpointed
+    to the session's shared checkpoint folder, which also cuts the lineage.
     """
-    spread = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    shared_checkpoint_dir(rows.sparkSession)
+    # Materialise the partitioned rows once, so that the numbering and the
+    # counts below see the same partition of every row.
+    spread = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = spread.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = spread.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

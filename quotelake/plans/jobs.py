@@ -13,6 +13,7 @@ after a single run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, date_literal, utc_date
 from ..operators.marts import mart_market_overview, mart_portfolio, mart_price_change, mart_top_coins
-from ..operators.normalize import coerced_elements, normalize_history, normalize_market, reject_market_objects
+from ..operators.normalize import coerced_elements, points_of, quotes_of, refused_objects_of
 from ..operators.series import clean_market, clean_history, dedup_history, dedup_market, keep_newest
 from ..schemas import HISTORY_ENDPOINT, MARKETS_ENDPOINT, names
 from ..sources.landed import classify, fetched_on, history_pairs, once_per_response
@@ -38,6 +39,9 @@ from .warehouse import (
 )
 
 
+log = logging.getLogger(__name__)
+
+
 class NoUsableResponse(RuntimeError):
     """The run's landed responses hold no accepted snapshot or no accepted history."""
 
@@ -45,6 +49,19 @@ class NoUsableResponse(RuntimeError):
 # ---------------------------------------------------------------- raw layer
 
 
+def spread_narrow_scan(landed: DataFrame) -> DataFrame:
+    """Spread landed responses over every core when the scan yields fewer tasks than cores.
+
+    Decoding bodies is the costly part of a load.  A large landing zone is
+    read in many splits and is left as it is (no shuffle of bodies); a small
+    one, such as a single file, would otherwise be parsed by one task.
+    """
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() < cores:
+        return landed.repartition(cores)
+    return landed
+
+
 def rejected_responses(decoded: DataFrame) -> DataFrame:
     """Responses that cannot be loaded, once per response_id, with the reason."""
     rejected = decoded.where(F.col("reason").isNotNull()).select(
@@ -59,14 +76,15 @@ def accepted_feeds(decoded: DataFrame) -> set[str]:
     return {r[0] for r in rows}
 
 
-def load_report(decoded: DataFrame) -> DataFrame:
+def load_report(decoded: DataFrame, elements: DataFrame | None = None, pairs: DataFrame | None = None) -> DataFrame:
     """One row per response_id: endpoint, status, outcome, rows_loaded and rows_rejected.
 
     Counts are per landing: copies of a response are collapsed on (response_id,
-    position) before counting, so they are not counted twice.
+    position) before counting, so they are not counted twice.  ``elements``
+    and ``pairs`` may pass in already computed coerced elements and pairs.
     """
     responses = once_per_response(decoded.select("response_id", "endpoint", "status", "reason"))
-    elements = coerced_elements(decoded).select("response_id", "position", "reason")
+    elements = (coerced_elements(decoded) if elements is None else elements).select("response_id", "position", "reason")
     market_counts = (
         once_per_response(elements, "response_id", "position")
         .groupBy("response_id")
@@ -75,7 +93,7 @@ def load_report(decoded: DataFrame) -> DataFrame:
             F.count_if(F.col("reason").isNotNull()).alias("market_rejected"),
         )
     )
-    points = history_pairs(decoded).select("response_id", "position")
+    points = (history_pairs(decoded) if pairs is None else pairs).select("response_id", "position")
     history_counts = (
         once_per_response(points, "response_id", "position").groupBy("response_id").agg(F.count(F.lit(1)).alias("points"))
     )
@@ -113,26 +131,45 @@ def load_raw(
     per-response report, staged in the warehouse.
     """
     load_id = load_id or new_load_id()
-    decoded = classify(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = classify(spread_narrow_scan(landed)).persist(StorageLevel.MEMORY_AND_DISK)
+    elements = pairs = None
     try:
         if require_both_feeds:
             missing = {MARKETS_ENDPOINT, HISTORY_ENDPOINT} - accepted_feeds(decoded)
             if missing:
                 raise NoUsableResponse(f"no accepted response for: {', '.join(sorted(missing))}")
-        market_rows, history_rows = normalize_market(decoded), normalize_history(decoded)
+        elements = coerced_elements(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+        pairs = history_pairs(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+        market_rows, history_rows = quotes_of(elements), points_of(pairs)
         if replayable:
             warehouse.rewrite_raw_load(RAW_MARKET_TABLE, market_rows, load_id)
             warehouse.rewrite_raw_load(RAW_HISTORY_TABLE, history_rows, load_id)
         else:
             warehouse.append_raw(RAW_MARKET_TABLE, market_rows, load_id)
             warehouse.append_raw(RAW_HISTORY_TABLE, history_rows, load_id)
-        warehouse.quarantine(rejected_responses(decoded), reject_market_objects(decoded), load_id)
-        report = load_report(decoded)
+        warehouse.quarantine(rejected_responses(decoded), refused_objects_of(elements), load_id)
+        report = load_report(decoded, elements, pairs)
         path = warehouse.stage_path(f"load_report_{load_id}")
         report.write.mode("overwrite").parquet(path)
     finally:
-        decoded.unpersist()
-    return warehouse.spark.read.parquet(path).select(*report.columns)
+        for frame in (pairs, elements, decoded):
+            if frame is not None:
+                frame.unpersist()
+    staged = warehouse.spark.read.parquet(path).select(*report.columns)
+    for table, rows in raw_row_counts(staged).items():
+        log.info("load %s appended %d rows to %s", load_id, rows, table)
+    return staged
+
+
+def raw_row_counts(report: DataFrame) -> dict[str, int]:
+    """Rows a load appended to each raw table, summed from its per-response report (a two-row aggregate)."""
+    tables = {MARKETS_ENDPOINT: RAW_MARKET_TABLE.folder, HISTORY_ENDPOINT: RAW_HISTORY_TABLE.folder}
+    totals = report.groupBy("endpoint").agg(F.sum("rows_loaded").alias("rows")).collect()
+    counts = {folder: 0 for folder in tables.values()}
+    for row in totals:
+        if row["endpoint"] in tables:
+            counts[tables[row["endpoint"]]] = int(row["rows"] or 0)
+    return counts
 
 
 # ------------------------------------------------------------ cleaned layer

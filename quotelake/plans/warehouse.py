@@ -23,7 +23,6 @@ so a lost executor recomputes from the stage, not from the landed bodies.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -33,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions.columns import as_date, timestamp_literal, utc_date
+from .checkpoints import shared_checkpoint_dir
 from ..schemas import (
     CLEANED_HISTORY,
     CLEANED_MARKET,
@@ -128,21 +128,8 @@ ALL_TABLES = (
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for work files: the session's ``spark.checkpoint.dir``.
-
-    On a cluster this names storage every executor can reach.  A local
-    session without the setting gets a private temporary folder, which is
-    then also registered as its checkpoint folder.
-    """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="quotelake-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    """The shared folder for work files: the session's ``spark.checkpoint.dir``."""
+    return shared_checkpoint_dir(spark)
 
 
 def new_folder(spark: SparkSession, prefix: str) -> str:
@@ -154,10 +141,10 @@ def new_load_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _make_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -190,11 +177,14 @@ class Warehouse:
     # ------------------------------------------------------------- declare
 
     def create_layers(self) -> None:
-        """Declare every table (an empty folder with its layout) unless it already exists."""
+        """Declare every table unless it already exists.
+
+        A declared table is an empty folder; its schema lives in its
+        :class:`TableSpec`, and every read applies it, so an empty folder
+        reads as an empty table with the declared columns.
+        """
         for table in ALL_TABLES:
-            if not _path_exists(self.spark, self.path(table)):
-                rows = _empty(self.spark, table.file_schema)
-                self._writer(rows, table).mode("overwrite").parquet(self.path(table))
+            _make_folder(self.spark, self.path(table))
 
     # ---------------------------------------------------------------- read
 

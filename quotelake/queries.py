@@ -37,6 +37,8 @@ from .plans.warehouse import (
     CLEANED_HISTORY_TABLE,
     CLEANED_MARKET_TABLE,
     MART_TOP_COINS,
+    QUARANTINE_ELEMENTS,
+    QUARANTINE_RESPONSES,
     RAW_HISTORY_TABLE,
     RAW_MARKET_TABLE,
     Warehouse,
@@ -188,7 +190,10 @@ def scan_many_histories(spark: SparkSession, tables_dir: str, coins: Sequence[st
 
 
 def split_failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.rejected_responses(_decoded(spark, tables_dir))
+    """Load the landed responses into a fresh warehouse; the rejected ones are read back from quarantine."""
+    warehouse = _warehouse(spark, "split-failed")
+    jobs.load_raw(warehouse, landed_responses(spark, tables_dir))
+    return warehouse.read(QUARANTINE_RESPONSES)
 
 
 def decode_json_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,7 +242,10 @@ def normalize_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_market_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.reject_market_objects(_decoded(spark, tables_dir))
+    """Load the landed responses into a fresh warehouse; refused coin objects are read back from quarantine."""
+    warehouse = _warehouse(spark, "reject-objects")
+    jobs.load_raw(warehouse, landed_responses(spark, tables_dir))
+    return warehouse.read(QUARANTINE_ELEMENTS)
 
 
 def union_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
