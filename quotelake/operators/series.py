@@ -57,18 +57,24 @@ def clean_history(raw_history: DataFrame) -> DataFrame:
 def keep_newest(rows: DataFrame, key: Sequence[str], version: Sequence[str], out: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``, projected to ``out``.
 
-    A grouped max over ``struct(version..., rest...)``; ties in version are
-    identical rows, and the remaining fields make the choice total anyway.
+    A grouped max over ``struct(version..., rest...)``, where ``rest`` holds
+    only the other columns of ``out``, so a caller that needs few columns
+    lets the scan read few.  Ties in version are identical rows, and the
+    remaining fields make the choice total anyway.
     """
-    rest = [c for c in rows.columns if c not in key and c not in version]
+    rest = [c for c in out if c not in key and c not in version]
     winner = F.max(F.struct(*[F.col(c) for c in (*version, *rest)])).alias("_w")
     reduced = rows.groupBy(*key).agg(winner)
     return reduced.select(*key, *[F.col(f"_w.{c}").alias(c) for c in (*version, *rest)]).select(*out)
 
 
-def dedup_market(cleaned_rows: DataFrame) -> DataFrame:
-    """Newest loaded quote per (coin_id, price_date); src_pos is not output."""
-    return keep_newest(cleaned_rows, ["coin_id", "price_date"], ["loaded_at", "src_pos"], CLEANED_MARKET_COLUMNS)
+def dedup_market(cleaned_rows: DataFrame, columns: Sequence[str] = CLEANED_MARKET_COLUMNS) -> DataFrame:
+    """Newest loaded quote per (coin_id, price_date); src_pos is not output.
+
+    ``columns`` narrows the output (and so the scan) for callers that need
+    only some of the cleaned columns.
+    """
+    return keep_newest(cleaned_rows, ["coin_id", "price_date"], ["loaded_at", "src_pos"], columns)
 
 
 def dedup_history(cleaned_rows: DataFrame) -> DataFrame:
@@ -76,9 +82,9 @@ def dedup_history(cleaned_rows: DataFrame) -> DataFrame:
     return keep_newest(cleaned_rows, ["coin_id", "date"], ["loaded_at", "src_pos"], CLEANED_HISTORY_COLUMNS)
 
 
-def cleaned_market_rows(raw_market: DataFrame) -> DataFrame:
+def cleaned_market_rows(raw_market: DataFrame, columns: Sequence[str] = CLEANED_MARKET_COLUMNS) -> DataFrame:
     """The cleaned market rows of a raw quote table: clean_market, then dedup_market."""
-    return dedup_market(clean_market(raw_market))
+    return dedup_market(clean_market(raw_market), columns)
 
 
 def cleaned_history_rows(raw_history: DataFrame) -> DataFrame:
@@ -134,16 +140,17 @@ def max_date_per_coin(raw_market: DataFrame) -> DataFrame:
     return raw_market.groupBy(F.col("id").alias("coin_id")).agg(F.max(utc_date("last_updated")).alias("price_date"))
 
 
-def latest_per_coin(cleaned: DataFrame) -> DataFrame:
+def latest_per_coin(cleaned: DataFrame, columns: Sequence[str] = CLEANED_MARKET_COLUMNS) -> DataFrame:
     """Each coin's cleaned row on its own latest day, however old that day is.
 
     Equivalent to a semi join of the cleaned rows with ``max_date_per_coin``
     on (coin_id, price_date), but done in a single aggregation: the greatest
     (price_date, loaded_at, src_pos) row of a coin is its dedup winner on its
-    latest day.  Accepts rows before or after dedup_market.
+    latest day.  Accepts rows before or after dedup_market.  ``columns``
+    narrows the output for callers that need only some columns.
     """
     version = ["price_date", "loaded_at"] + (["src_pos"] if "src_pos" in cleaned.columns else [])
-    return keep_newest(cleaned, ["coin_id"], version, CLEANED_MARKET_COLUMNS)
+    return keep_newest(cleaned, ["coin_id"], version, columns)
 
 
 # -------------------------------------------------------------------- windows

@@ -25,7 +25,7 @@ from ..operators.marts import mart_market_overview, mart_portfolio, mart_price_c
 from ..operators.normalize import coerced_elements, points_of, quotes_of, refused_objects_of
 from ..operators.series import clean_market, clean_history, dedup_history, dedup_market, keep_newest
 from ..schemas import HISTORY_ENDPOINT, MARKETS_ENDPOINT, names
-from ..sources.landed import classify, fetched_on, history_pairs, once_per_response
+from ..sources.landed import classify, fetched_on, history_pairs, once_per_response, spread_narrow_scan
 from .warehouse import (
     CLEANED_HISTORY_TABLE,
     CLEANED_MARKET_TABLE,
@@ -49,19 +49,6 @@ class NoUsableResponse(RuntimeError):
 # ---------------------------------------------------------------- raw layer
 
 
-def spread_narrow_scan(landed: DataFrame) -> DataFrame:
-    """Spread landed responses over every core when the scan yields fewer tasks than cores.
-
-    Decoding bodies is the costly part of a load.  A large landing zone is
-    read in many splits and is left as it is (no shuffle of bodies); a small
-    one, such as a single file, would otherwise be parsed by one task.
-    """
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() < cores:
-        return landed.repartition(cores)
-    return landed
-
-
 def rejected_responses(decoded: DataFrame) -> DataFrame:
     """Responses that cannot be loaded, once per response_id, with the reason."""
     rejected = decoded.where(F.col("reason").isNotNull()).select(

@@ -71,16 +71,20 @@ def price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded(spark, tables_dir) -> DataFrame:
-    return landing.classify(landed_responses(spark, tables_dir))
+    return landing.classify(landing.spread_narrow_scan(landed_responses(spark, tables_dir)))
 
 
 def _cleaned_market(spark, tables_dir) -> DataFrame:
     return series.cleaned_market_rows(market_quotes(spark, tables_dir))
 
 
-def _cleaned_market_day(spark, tables_dir, as_of) -> DataFrame:
+def _cleaned_market_day(spark, tables_dir, as_of, columns=series.CLEANED_MARKET_COLUMNS) -> DataFrame:
     """Cleaned market rows of one day; the day filter reaches the scan as a last_updated range."""
-    return series.cleaned_market_rows(series.filter_as_of_day(market_quotes(spark, tables_dir), as_of))
+    return series.cleaned_market_rows(series.filter_as_of_day(market_quotes(spark, tables_dir), as_of), columns)
+
+
+# The columns that the day totals read.
+_TOTAL_COLUMNS = ("coin_id", "price_date", "market_cap", "volume_24h")
 
 
 def _cleaned_history(spark, tables_dir, coins=None, start=None, end=None) -> DataFrame:
@@ -171,7 +175,7 @@ def _accepted_histories_once(spark, tables_dir, coins=None) -> DataFrame:
     landed = landed_responses(spark, tables_dir)
     if coins is not None:
         landed = landed.where(F.col("coin_id").isin(list(coins)))
-    return landing.accepted_histories(landing.with_decoded_body(landed))
+    return landing.accepted_histories(landing.with_decoded_body(landing.spread_narrow_scan(landed)))
 
 
 def scan_price_history(spark: SparkSession, tables_dir: str, coin: str = "bitcoin") -> DataFrame:
@@ -183,7 +187,7 @@ def scan_price_history(spark: SparkSession, tables_dir: str, coin: str = "bitcoi
 
 def scan_many_histories(spark: SparkSession, tables_dir: str, coins: Sequence[str] = WATCHLIST) -> DataFrame:
     landed = landed_responses(spark, tables_dir).where(F.col("coin_id").isin(list(coins)))
-    pairs = landing.history_pairs(landing.with_decoded_body(landed))
+    pairs = landing.history_pairs(landing.with_decoded_body(landing.spread_narrow_scan(landed)))
     return pairs.select("coin_id", "response_id", "position", "ts_ms", "price").dropDuplicates(
         ["response_id", "position"]
     )
@@ -198,7 +202,7 @@ def split_failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_json_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = landed_responses(spark, tables_dir).where(F.col("status") == 200)
-    decoded = landing.with_decoded_body(landed)
+    decoded = landing.with_decoded_body(landing.spread_narrow_scan(landed))
     is_markets = F.col("endpoint") == "markets"
     ok = F.when(is_markets, F.col("elements").isNotNull()).otherwise(F.col("prices").isNotNull())
     ok = F.coalesce(ok & F.col("body").isNotNull(), F.lit(False))
@@ -297,8 +301,8 @@ def max_date_per_coin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.max_date_per_coin(market_quotes(spark, tables_dir))
 
 
-def latest_per_coin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.latest_per_coin(series.clean_market(market_quotes(spark, tables_dir)))
+def latest_per_coin(spark: SparkSession, tables_dir: str, columns=series.CLEANED_MARKET_COLUMNS) -> DataFrame:
+    return series.latest_per_coin(series.clean_market(market_quotes(spark, tables_dir)), columns)
 
 
 def window_min_price(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,7 +314,8 @@ def window_first_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coins_left_feed(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    latest = latest_per_coin(spark, tables_dir).where(F.col("price_date") < date_literal(as_of))
+    latest = latest_per_coin(spark, tables_dir, ("coin_id", "price_date"))
+    latest = latest.where(F.col("price_date") < date_literal(as_of))
     return latest.select(
         "coin_id",
         F.col("price_date").alias("last_price_date"),
@@ -332,7 +337,7 @@ def raw_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sum_cap_and_volume(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    totals = marts.day_totals(_cleaned_market_day(spark, tables_dir, as_of))
+    totals = marts.day_totals(_cleaned_market_day(spark, tables_dir, as_of, _TOTAL_COLUMNS))
     return totals.select("total_market_cap", "total_volume_24h")
 
 
@@ -342,17 +347,19 @@ def count_distinct_coins(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> D
 
 
 def top_k_by_cap(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 10) -> DataFrame:
-    ranked = series.top_k_by_cap(_cleaned_market_day(spark, tables_dir, as_of), k)
+    day = _cleaned_market_day(spark, tables_dir, as_of, ("coin_id", "price_date", "market_cap"))
+    ranked = series.top_k_by_cap(day, k)
     return ranked.select(F.col("rank").cast("int"), "coin_id", "market_cap")
 
 
 def sort_by_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ranked = series.sort_by_cap(latest_per_coin(spark, tables_dir))
+    ranked = series.sort_by_cap(latest_per_coin(spark, tables_dir, ("coin_id", "market_cap", "price_date")))
     return ranked.select("rank", "coin_id", "market_cap", "price_date")
 
 
 def page_by_cap(spark: SparkSession, tables_dir: str, as_of=AS_OF, per_page: int = 50, page: int = 1) -> DataFrame:
-    ranked = series.page_by_cap(_cleaned_market_day(spark, tables_dir, as_of), per_page, page)
+    day = _cleaned_market_day(spark, tables_dir, as_of, ("coin_id", "price_date", "market_cap", "price_usd"))
+    ranked = series.page_by_cap(day, per_page, page)
     return ranked.select(F.col("rank").cast("int"), "coin_id", "market_cap", "price_usd")
 
 
@@ -377,7 +384,7 @@ def mart_change_from_start(spark: SparkSession, tables_dir: str, run_ts=RUN_TS)
 
 
 def mart_market_overview(spark: SparkSession, tables_dir: str, as_of=AS_OF, run_ts=RUN_TS) -> DataFrame:
-    return marts.mart_market_overview(_cleaned_market_day(spark, tables_dir, as_of), as_of, run_ts)
+    return marts.mart_market_overview(_cleaned_market_day(spark, tables_dir, as_of, _TOTAL_COLUMNS), as_of, run_ts)
 
 
 def dash_kpis(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
