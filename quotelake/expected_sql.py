@@ -276,8 +276,48 @@ SELECT 'price_change_pct', count(*) FROM cleaned_history
 UNION ALL
 SELECT 'market_overview', CAST(1 AS BIGINT)"""
 
+DAILY_RETURNS_SQL = _with(_CLEANED_HISTORY) + """
+SELECT coin_id, date, price, prev_date, prev_price, CAST(date - prev_date AS INTEGER) AS gap_days,
+       CASE WHEN prev_price = 0 THEN NULL ELSE price / prev_price - 1 END AS daily_return
+FROM (
+  SELECT *, lag(date) OVER w AS prev_date, lag(price) OVER w AS prev_price
+  FROM cleaned_history
+  WINDOW w AS (PARTITION BY coin_id ORDER BY date))"""
+
+LATE_QUOTES_SQL = """
+SELECT load_date, count(*) AS late_quotes, count(DISTINCT id) AS coins,
+       CAST(max(load_date - quote_date) AS INTEGER) AS max_days_late
+FROM (
+  SELECT DISTINCT src_pos, id, CAST(last_updated AT TIME ZONE 'UTC' AS DATE) AS quote_date,
+         CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date
+  FROM market_quotes)
+WHERE quote_date < load_date
+GROUP BY load_date"""
+
+FETCH_DAY_COVERAGE_SQL = _with(_CLASSIFIED) + """,
+responses AS (
+  SELECT DISTINCT l.response_id, l.endpoint, l.coin_id,
+         CAST(l.fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date, c.reason IS NULL AS accepted
+  FROM landed_responses l JOIN classified c USING (response_id)),
+per_day AS (
+  SELECT fetch_date,
+         count(*) FILTER (WHERE accepted AND endpoint = 'markets') AS snapshots,
+         count(*) FILTER (WHERE accepted AND endpoint = 'market_chart') AS histories,
+         count(DISTINCT coin_id) FILTER (WHERE accepted AND endpoint = 'market_chart') AS history_coins,
+         count(*) FILTER (WHERE NOT accepted) AS rejected
+  FROM responses GROUP BY fetch_date),
+calendar AS (
+  SELECT CAST(d AS DATE) AS fetch_date
+  FROM (SELECT min(fetch_date) AS lo, max(fetch_date) AS hi FROM per_day),
+       generate_series(lo, hi, INTERVAL 1 DAY) AS g(d))
+SELECT fetch_date, coalesce(snapshots, 0) AS snapshots, coalesce(histories, 0) AS histories,
+       coalesce(history_coins, 0) AS history_coins, coalesce(rejected, 0) AS rejected,
+       coalesce(snapshots, 0) = 0 AS missed_run
+FROM calendar LEFT JOIN per_day USING (fetch_date)"""
+
 # Query name -> statement, for every query SQL states.
 EXPECTED_SQL = {
+    "daily_returns": DAILY_RETURNS_SQL,
     "dedup_market": DEDUP_MARKET_SQL,
     "dedup_history": DEDUP_HISTORY_SQL,
     "clean_market": CLEAN_MARKET_SQL,
@@ -322,4 +362,6 @@ EXPECTED_SQL = {
     "rebuild_range": REBUILD_RANGE_SQL,
     "rebuild_history_range": REBUILD_HISTORY_RANGE_SQL,
     "refresh_marts": REFRESH_MARTS_SQL,
+    "late_quotes": LATE_QUOTES_SQL,
+    "fetch_day_coverage": FETCH_DAY_COVERAGE_SQL,
 }

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_date, date_literal, on_utc_day, utc_date
+from ..functions.columns import as_date, date_literal, on_utc_day, relative_change, utc_date
 from ..plans.checkpoints import shared_checkpoint_dir
 from ..schemas import CLEANED_HISTORY, CLEANED_MARKET, WATCHLIST, names
 
@@ -169,6 +169,33 @@ def window_first_price(history: DataFrame) -> DataFrame:
     return history.select("coin_id", "date", "price", first.alias("first_price"))
 
 
+def daily_returns(history: DataFrame) -> DataFrame:
+    """Each cleaned price against the coin's previous cleaned day, as a fraction.
+
+    Cleaned history holds one row per coin and day, so a coin's window is
+    bounded by its number of days.  ``gap_days`` is more than one where days
+    are missing between the two prices; the return is null for a coin's
+    first day and where the previous price is zero.
+    """
+    by_date = Window.partitionBy("coin_id").orderBy("date")
+    prior = history.select(
+        "coin_id",
+        "date",
+        "price",
+        F.lag("date").over(by_date).alias("prev_date"),
+        F.lag("price").over(by_date).alias("prev_price"),
+    )
+    return prior.select(
+        "coin_id",
+        "date",
+        "price",
+        "prev_date",
+        "prev_price",
+        F.datediff("date", "prev_date").cast("int").alias("gap_days"),
+        relative_change("price", "prev_price").alias("daily_return"),
+    )
+
+
 # ------------------------------------------------------------ sorts and top-k
 
 

@@ -31,7 +31,7 @@ from .functions.columns import (
     to_long_or_zero as to_long_column,
     utc_date,
 )
-from .operators import marts, normalize, series
+from .operators import feed_health, marts, normalize, series
 from .plans import jobs
 from .plans.warehouse import (
     CLEANED_HISTORY_TABLE,
@@ -313,6 +313,10 @@ def window_first_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.window_first_price(_cleaned_history(spark, tables_dir))
 
 
+def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.daily_returns(_cleaned_history(spark, tables_dir))
+
+
 def coins_left_feed(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     latest = latest_per_coin(spark, tables_dir, ("coin_id", "price_date"))
     latest = latest.where(F.col("price_date") < date_literal(as_of))
@@ -333,6 +337,14 @@ def raw_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_health.late_quotes(market_quotes(spark, tables_dir))
+
+
+def fetch_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_health.fetch_day_coverage(_decoded(spark, tables_dir))
+
+
 # --------------------------------------------------- aggregates and rankings
 
 
