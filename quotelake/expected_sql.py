@@ -284,6 +284,18 @@ FROM (
   FROM cleaned_history
   WINDOW w AS (PARTITION BY coin_id ORDER BY date))"""
 
+PRICE_RETURN_STATS_SQL = _with(_CLEANED_HISTORY) + """,
+steps AS (
+  SELECT coin_id, date, CAST(date - lag(date) OVER w AS INTEGER) AS gap_days,
+         CASE WHEN lag(price) OVER w = 0 THEN NULL ELSE price / lag(price) OVER w - 1 END AS r
+  FROM cleaned_history
+  WHERE date BETWEEN DATE '2026-10-01' AND DATE '2026-10-31'
+  WINDOW w AS (PARTITION BY coin_id ORDER BY date))
+SELECT coin_id, min(date) AS first_date, max(date) AS last_date, count(r) AS returns,
+       avg(r) AS mean_return, stddev_samp(r) AS return_stddev, min(r) AS min_return,
+       max(r) AS max_return, max(gap_days) AS max_gap_days
+FROM steps GROUP BY coin_id"""
+
 LATE_QUOTES_SQL = """
 SELECT load_date, count(*) AS late_quotes, count(DISTINCT id) AS coins,
        CAST(max(load_date - quote_date) AS INTEGER) AS max_days_late
@@ -364,4 +376,5 @@ EXPECTED_SQL = {
     "refresh_marts": REFRESH_MARTS_SQL,
     "late_quotes": LATE_QUOTES_SQL,
     "fetch_day_coverage": FETCH_DAY_COVERAGE_SQL,
+    "price_return_stats": PRICE_RETURN_STATS_SQL,
 }

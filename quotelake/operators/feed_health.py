@@ -8,6 +8,9 @@ kinds of gap only a range rebuild can close:
 * days with no accepted snapshot (a missed or failed run) have no cleaned
   market rows at all.
 
+A third report counts what the loader refuses (whole responses and single
+coin objects) per fetch day and reason, to watch the feed's health over time.
+
 Both reports reduce their input to one row per day with map-side partial
 aggregates, so their output grows with the number of days, not with rows.
 """
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date
+from .normalize import coerced_elements
 from ..schemas import HISTORY_ENDPOINT, MARKETS_ENDPOINT
 from ..sources.landed import once_per_response
 
@@ -82,3 +86,57 @@ def fetch_day_coverage(decoded: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
         (F.coalesce(F.col("snapshots"), F.lit(0)) == 0).alias("missed_run"),
     )
+
+
+def quarantine_summary(decoded: DataFrame) -> DataFrame:
+    """Per UTC fetch day: what the loader refuses, by kind, endpoint and reason.
+
+    ``decoded`` is the output of :func:`quotelake.sources.landed.classify`;
+    a caller that already holds it persisted (as the raw load does) parses
+    the bodies once.  Two kinds of refusal are counted: whole responses
+    (``kind`` 'response'; reasons 'http_status', 'malformed_body',
+    'no_prices') and coin objects of accepted snapshots that cannot become
+    quotes (``kind`` 'coin_object', endpoint 'markets'; reasons
+    'missing_id', 'negative_value').  Copies of a response count once.
+    Columns: fetch_date, kind, endpoint, reason, rejected (bigint: responses
+    or objects) and coins (bigint: distinct non-empty coin ids named by the
+    refused rows).  Only combinations with at least one refusal appear.
+    """
+    responses = once_per_response(
+        decoded.where(F.col("reason").isNotNull()).select(
+            "response_id",
+            "endpoint",
+            "reason",
+            F.col("coin_id").cast("string").alias("coin_id"),
+            utc_date("fetched_at").alias("fetch_date"),
+        )
+    )
+    objects = (
+        coerced_elements(decoded)
+        .where(F.col("reason").isNotNull())
+        .select(
+            "response_id",
+            "position",
+            F.lit(MARKETS_ENDPOINT).alias("endpoint"),
+            "reason",
+            F.col("raw_id").alias("coin_id"),
+            utc_date("loaded_at").alias("fetch_date"),
+        )
+        .dropDuplicates(["response_id", "position"])
+    )
+
+    def summed(rows: DataFrame, kind: str) -> DataFrame:
+        named = F.when(F.col("coin_id") != "", F.col("coin_id"))
+        counts = rows.groupBy("fetch_date", "endpoint", "reason").agg(
+            F.count(F.lit(1)).alias("rejected"), F.count_distinct(named).alias("coins")
+        )
+        return counts.select(
+            "fetch_date",
+            F.lit(kind).alias("kind"),
+            "endpoint",
+            "reason",
+            F.col("rejected").cast("bigint").alias("rejected"),
+            F.col("coins").cast("bigint").alias("coins"),
+        )
+
+    return summed(responses, "response").unionByName(summed(objects, "coin_object"))

@@ -196,6 +196,31 @@ def daily_returns(history: DataFrame) -> DataFrame:
     )
 
 
+def return_stats(history: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Per coin: count, mean, spread and range of its returns over the trailing window.
+
+    Returns are taken between consecutive cleaned days that both lie in the
+    window from ``as_of - days`` to ``as_of``, so the window filter reaches
+    the scan.  Every coin with a price in the window appears; ``returns``
+    counts its non-null returns, the mean and range are null when it has
+    none and the sample standard deviation is null with fewer than two.
+    ``max_gap_days`` is the widest step between two of its prices.  One
+    aggregate keyed by coin, after a window bounded by the days per coin.
+    """
+    steps = daily_returns(filter_trailing_days(history, as_of, days))
+    ret = F.col("daily_return")
+    return steps.groupBy("coin_id").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(ret).cast("bigint").alias("returns"),
+        F.avg(ret).alias("mean_return"),
+        F.stddev_samp(ret).alias("return_stddev"),
+        F.min(ret).alias("min_return"),
+        F.max(ret).alias("max_return"),
+        F.max("gap_days").cast("int").alias("max_gap_days"),
+    )
+
+
 # ------------------------------------------------------------ sorts and top-k
 
 

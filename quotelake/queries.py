@@ -317,6 +317,12 @@ def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.daily_returns(_cleaned_history(spark, tables_dir))
 
 
+def price_return_stats(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Per-coin statistics of daily returns over the trailing window (a volatility column)."""
+    start, end = series.trailing_window(as_of, days)
+    return series.return_stats(_cleaned_history(spark, tables_dir, start=start, end=end), as_of, days)
+
+
 def coins_left_feed(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     latest = latest_per_coin(spark, tables_dir, ("coin_id", "price_date"))
     latest = latest.where(F.col("price_date") < date_literal(as_of))
@@ -341,6 +347,10 @@ def late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_health.late_quotes(market_quotes(spark, tables_dir))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_health.quarantine_summary(_decoded(spark, tables_dir))
+
+
 def fetch_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_health.fetch_day_coverage(_decoded(spark, tables_dir))
 

@@ -166,6 +166,27 @@ def test_reject_market_objects(spark, tables, landed):
     assert rows_of(q.reject_market_objects(spark, tables)) == expected(want)
 
 
+def test_quarantine_summary(spark, tables, landed):
+    counts, coins = {}, {}
+
+    def add(key, coin):
+        counts[key] = counts.get(key, 0) + 1
+        coins.setdefault(key, set())
+        if coin not in (None, ""):
+            coins[key].add(coin)
+
+    for r in pp.once(landed):
+        why = pp.reason(r)
+        if why is not None:
+            add((pp.utc_naive(r["fetched_at"]).date(), "response", r["endpoint"], why), r["coin_id"])
+    for r, pos, el in pp.snapshot_elements(landed):
+        _, why = pp.market_row(r, pos, el)
+        if why is not None:
+            add((pp.load_time(r).date(), "coin_object", "markets", why), pp.element_fields(el)["id"])
+    want = [(*key, n, len(coins[key])) for key, n in counts.items()]
+    assert rows_of(q.quarantine_summary(spark, tables)) == expected(want)
+
+
 def test_load_raw_layer(spark, tables, landed):
     assert rows_of(q.load_raw_layer(spark, tables)) == expected(pp.load_report(landed))
 

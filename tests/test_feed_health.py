@@ -92,3 +92,58 @@ def test_daily_returns_handles_first_days_gaps_and_zero_prices(spark):
         ("a", D(2026, 9, 6), 1.0, D(2026, 9, 5), 0.0, 1, None),
         ("b", D(2026, 9, 2), 5.0, None, None, None, None),
     ]
+
+
+def test_quarantine_summary_counts_refused_responses_and_objects_once(spark, landed):
+    # A snapshot landed twice whose objects are refused for every reason; made up for the test.
+    objects = json.dumps(
+        [
+            {"id": "a", "market_cap": 5, "total_volume": 1},
+            {"current_price": 1.0},
+            {"id": "", "market_cap": 1},
+            {"id": "c", "market_cap": -3, "total_volume": 1},
+            {"id": "c", "market_cap": 2, "total_volume": -1},
+            "not an object",
+        ]
+    )
+    extra = spark.createDataFrame(
+        [
+            (10, "markets", None, 200, T(2026, 9, 7, 9, 0, 1), T(2026, 9, 7, 9, 1), objects),
+            (10, "markets", None, 200, T(2026, 9, 7, 9, 0, 1), T(2026, 9, 8, 1, 0), objects),
+            (11, "markets", None, 500, T(2026, 9, 7, 9, 0, 2), T(2026, 9, 7, 9, 1), "oops"),
+        ],
+        ENVELOPE,
+    )
+    got = sorted(tuple(r) for r in feed_health.quarantine_summary(classify(landed.unionByName(extra))).collect())
+    assert got == [
+        (D(2026, 9, 1), "response", "market_chart", "http_status", 1, 1),
+        (D(2026, 9, 3), "response", "markets", "malformed_body", 1, 0),
+        (D(2026, 9, 4), "response", "market_chart", "no_prices", 1, 1),
+        (D(2026, 9, 7), "coin_object", "markets", "missing_id", 3, 0),
+        (D(2026, 9, 7), "coin_object", "markets", "negative_value", 2, 1),
+        (D(2026, 9, 7), "response", "markets", "http_status", 1, 0),
+    ]
+
+
+def test_return_stats_keeps_single_day_coins_and_stays_inside_the_window(spark):
+    history = spark.createDataFrame(
+        [
+            ("a", D(2026, 9, 1), 2.0, T(2026, 9, 1)),
+            ("a", D(2026, 9, 2), 3.0, T(2026, 9, 2)),
+            ("a", D(2026, 9, 5), 0.0, T(2026, 9, 5)),
+            ("a", D(2026, 9, 6), 1.0, T(2026, 9, 6)),  # after a zero price: no return
+            ("b", D(2026, 9, 2), 5.0, T(2026, 9, 2)),
+        ],
+        "coin_id string, date date, price double, loaded_at timestamp",
+    )
+    whole = sorted(tuple(r) for r in series.return_stats(history, "2026-09-06", 30).collect())
+    assert whole == [
+        ("a", D(2026, 9, 1), D(2026, 9, 6), 2, pytest.approx(-0.25), pytest.approx(1.125**0.5), -1.0, 0.5, 3),
+        ("b", D(2026, 9, 2), D(2026, 9, 2), 0, None, None, None, None, None),
+    ]
+    # From 2026-09-02 to 2026-09-05 only: the first step of coin a starts inside the window.
+    short = sorted(tuple(r) for r in series.return_stats(history, "2026-09-05", 3).collect())
+    assert short == [
+        ("a", D(2026, 9, 2), D(2026, 9, 5), 1, -1.0, None, -1.0, -1.0, 3),
+        ("b", D(2026, 9, 2), D(2026, 9, 2), 0, None, None, None, None, None),
+    ]
