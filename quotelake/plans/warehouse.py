@@ -186,6 +186,23 @@ class Warehouse:
         for table in ALL_TABLES:
             _make_folder(self.spark, self.path(table))
 
+    def catalog(self) -> DataFrame:
+        """Every declared table: layer, name, columns, file layout and current row count.
+
+        One row per table (ten rows); each count is a distributed count over
+        the table's files.
+        """
+        rows = []
+        for table in ALL_TABLES:
+            layer, name = table.folder.split("/", 1)
+            count = self.read(table).count()
+            rows.append((layer, name, table.columns, table.partition_names, list(table.sort_key), count))
+        schema = (
+            "layer string, table_name string, columns array<string>, partition_columns array<string>, "
+            "sort_key array<string>, row_count bigint"
+        )
+        return self.spark.createDataFrame(rows, schema)
+
     # ---------------------------------------------------------------- read
 
     def read(self, table: TableSpec) -> DataFrame:

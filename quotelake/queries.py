@@ -441,6 +441,20 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse.fresh(spark, name)
 
 
+def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declare the raw, cleaned, mart and quarantine tables in a fresh warehouse and seed raw and cleaned.
+
+    Returns the warehouse catalog: each declared table with its layout and
+    row count (raw holds the stored rows, cleaned their dedup, marts and
+    quarantine are declared and empty).
+    """
+    warehouse = _warehouse(spark, "create-layers")
+    quotes, points = market_quotes(spark, tables_dir), price_points(spark, tables_dir)
+    jobs.seed_raw(warehouse, quotes, points)
+    jobs.seed_cleaned(warehouse, quotes, points)
+    return warehouse.catalog()
+
+
 def scan_layer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store market_quotes as the raw market table, then read the table back."""
     warehouse = _warehouse(spark, "scan-layer")

@@ -164,3 +164,30 @@ def test_price_change_is_never_negative_with_positive_prices(spark, tables):
     for r in by_coin.collect():
         if r["low"] > 0:
             assert r["least"] == pytest.approx(0.0)
+
+
+def test_create_layers_declares_every_table_and_seeds_raw_and_cleaned(spark, tables):
+    got = {(r["layer"], r["table_name"]): r for r in q.create_layers(spark, tables).collect()}
+    quotes = pq.read_table(os.path.join(tables, "market_quotes.parquet")).to_pylist()
+    points = pq.read_table(os.path.join(tables, "price_points.parquet")).to_pylist()
+    assert set(got) == {
+        ("raw", "market_quotes"),
+        ("raw", "price_history"),
+        ("cleaned", "market_data"),
+        ("cleaned", "price_history"),
+        ("mart", "top_coins"),
+        ("mart", "portfolio_5"),
+        ("mart", "price_change_pct"),
+        ("mart", "market_overview"),
+        ("quarantine", "responses"),
+        ("quarantine", "elements"),
+    }
+    assert got[("raw", "market_quotes")]["row_count"] == len(quotes)
+    assert got[("raw", "price_history")]["row_count"] == len(points)
+    market_keys = {(r["id"], pp.utc_naive(r["last_updated"]).date()) for r in quotes}
+    assert got[("cleaned", "market_data")]["row_count"] == len(market_keys)
+    assert got[("cleaned", "price_history")]["row_count"] == len({(r["coin_id"], r["date"]) for r in points})
+    assert all(row["row_count"] == 0 for key, row in got.items() if key[0] in ("mart", "quarantine"))
+    assert got[("cleaned", "market_data")]["partition_columns"] == ["price_date"]
+    assert got[("cleaned", "market_data")]["sort_key"] == ["price_date", "coin_id"]
+    assert got[("raw", "market_quotes")]["columns"][-2:] == ["loaded_at", "src_pos"]
