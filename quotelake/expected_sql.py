@@ -296,6 +296,14 @@ SELECT coin_id, min(date) AS first_date, max(date) AS last_date, count(r) AS ret
        max(r) AS max_return, max(gap_days) AS max_gap_days
 FROM steps GROUP BY coin_id"""
 
+CAP_DOMINANCE_SQL = _with(_CLEANED_MARKET) + """
+SELECT price_date, coin_id, market_cap, day_market_cap,
+       CASE WHEN day_market_cap <> 0 THEN market_cap / CAST(day_market_cap AS DOUBLE) END AS cap_share
+FROM (
+  SELECT price_date, coin_id, market_cap,
+         CAST(sum(CAST(market_cap AS HUGEINT)) OVER (PARTITION BY price_date) AS DECIMAL(38,0)) AS day_market_cap
+  FROM cleaned_market)"""
+
 LATE_QUOTES_SQL = """
 SELECT load_date, count(*) AS late_quotes, count(DISTINCT id) AS coins,
        CAST(max(load_date - quote_date) AS INTEGER) AS max_days_late
@@ -377,4 +385,5 @@ EXPECTED_SQL = {
     "late_quotes": LATE_QUOTES_SQL,
     "fetch_day_coverage": FETCH_DAY_COVERAGE_SQL,
     "price_return_stats": PRICE_RETURN_STATS_SQL,
+    "cap_dominance": CAP_DOMINANCE_SQL,
 }

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_literal, relative_change, timestamp_literal
+from ..plans.checkpoints import broadcast_if_small
 from ..schemas import MARKET_OVERVIEW, PORTFOLIO_COLUMNS, PRICE_CHANGE, WATCHLIST, names
 from .series import (
     by_cap,
@@ -38,6 +39,29 @@ def day_totals(cleaned_day: DataFrame) -> DataFrame:
     )
 
 
+def cap_shares(cleaned: DataFrame) -> DataFrame:
+    """Each cleaned quote's share of its day's total market cap (market dominance).
+
+    The day totals are one row per day, reduced map-side before their
+    shuffle.  They are joined back to the quotes by day; a day holds every
+    coin quoted on it, so shuffling the quotes by day would put a whole day
+    in one task.  The totals are broadcast instead, once their row count is
+    proven under a bound; past it the join shuffles and adaptive execution
+    splits skewed days.  Columns: price_date, coin_id, market_cap,
+    day_market_cap (exact, decimal) and cap_share (null when the day's total
+    is zero).
+    """
+    quotes = cleaned.select("price_date", "coin_id", "market_cap")
+    totals = quotes.groupBy("price_date").agg(
+        F.coalesce(F.sum(F.col("market_cap").cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)").alias(
+            "day_market_cap"
+        )
+    )
+    joined = quotes.join(broadcast_if_small(totals), "price_date")
+    share = F.when(F.col("day_market_cap") != 0, F.col("market_cap") / F.col("day_market_cap").cast("double"))
+    return joined.select("price_date", "coin_id", "market_cap", "day_market_cap", share.alias("cap_share"))
+
+
 def mart_top_coins(cleaned: DataFrame, k: int = 10) -> DataFrame:
     """The k largest coins by market cap, each at its own latest cleaned quote."""
     return latest_per_coin(cleaned).orderBy(*by_cap()).limit(k)

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A small side is broadcast only below this many rows (about 30 MB at the
+# widths the lake uses); above it the join shuffles and adaptive execution
+# splits skewed keys.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def shared_checkpoint_dir(spark: SparkSession) -> str:
@@ -23,3 +29,15 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` checkpointed to the shared folder, with a broadcast hint when its size is proven small.
+
+    The checkpoint computes the rows once and cuts their lineage, so the
+    count that proves the bound reads the stored rows instead of recomputing
+    them, and the join reads them again from the same files.
+    """
+    shared_checkpoint_dir(small.sparkSession)
+    stored = small.checkpoint()
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

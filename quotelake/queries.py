@@ -388,6 +388,13 @@ def page_by_cap(spark: SparkSession, tables_dir: str, as_of=AS_OF, per_page: int
 # -------------------------------------------------------- marts and dashboard
 
 
+def cap_dominance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.cap_shares(series.dedup_market(series.clean_market(market_quotes(spark, tables_dir)), _SHARE_COLUMNS))
+
+
+_SHARE_COLUMNS = ("coin_id", "price_date", "market_cap")
+
+
 def mart_top_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.mart_top_coins(series.clean_market(market_quotes(spark, tables_dir)))
 

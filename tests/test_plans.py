@@ -9,6 +9,7 @@ import re
 import pytest
 
 from quotelake import queries as q
+from quotelake.plans.checkpoints import broadcast_if_small
 
 PURE_QUERIES = (
     "to_double_or_zero", "to_long_or_zero", "parse_timestamp_or_now", "fill_null_timestamps", "epoch_ms_to_date",
@@ -20,6 +21,8 @@ PURE_QUERIES = (
     "coins_left_feed", "raw_load_counts", "sum_cap_and_volume", "count_distinct_coins", "top_k_by_cap",
     "page_by_cap", "mart_top_coins", "mart_portfolio", "mart_price_change", "mart_change_from_start",
     "mart_market_overview", "dash_kpis", "dash_top_bar", "dash_trend", "dash_trend_range", "dash_details",
+    "daily_returns", "late_quotes", "fetch_day_coverage", "quarantine_summary", "price_return_stats",
+    "cap_dominance",
 )
 
 
@@ -65,3 +68,27 @@ def test_history_date_filter_reaches_the_scan(spark, small_dir):
 def test_dedup_combines_before_the_shuffle(spark, small_dir):
     text = plan(q.dedup_market(spark, small_dir))
     assert text.index("Exchange") < text.rindex("partial_max")
+
+
+def test_return_stats_window_reaches_the_scan(spark, small_dir):
+    text = plan(q.price_return_stats(spark, small_dir))
+    assert "GreaterThanOrEqual(date,2026-10-01)" in text and "LessThanOrEqual(date,2026-10-31)" in text
+
+
+def test_day_totals_are_broadcast_and_quotes_not_shuffled_by_day(spark, small_dir):
+    text = plan(q.cap_dominance(spark, small_dir))
+    assert "BroadcastHashJoin" in text
+    assert text.count("Exchange (") == 1 + text.count("BroadcastExchange (")
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    days = spark.range(40).selectExpr("date_add(DATE'2026-01-01', CAST(id AS INT)) AS d", "id AS v")
+    rows = spark.range(400).selectExpr("date_add(DATE'2026-01-01', CAST(id % 40 AS INT)) AS d", "id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = rows.join(broadcast_if_small(days, max_rows=40), "d")
+        large = rows.join(broadcast_if_small(days, max_rows=39), "d")
+        assert "BroadcastHashJoin" in plan(small) and "BroadcastHashJoin" not in plan(large)
+        assert small.count() == large.count() == 400
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
