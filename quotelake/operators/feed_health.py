@@ -91,52 +91,31 @@ def fetch_day_coverage(decoded: DataFrame) -> DataFrame:
 def quarantine_summary(decoded: DataFrame) -> DataFrame:
     """Per UTC fetch day: what the loader refuses, by kind, endpoint and reason.
 
-    ``decoded`` is the output of :func:`quotelake.sources.landed.classify`;
-    a caller that already holds it persisted (as the raw load does) parses
-    the bodies once.  Two kinds of refusal are counted: whole responses
-    (``kind`` 'response'; reasons 'http_status', 'malformed_body',
-    'no_prices') and coin objects of accepted snapshots that cannot become
-    quotes (``kind`` 'coin_object', endpoint 'markets'; reasons
-    'missing_id', 'negative_value').  Copies of a response count once.
-    Columns: fetch_date, kind, endpoint, reason, rejected (bigint: responses
-    or objects) and coins (bigint: distinct non-empty coin ids named by the
+    ``decoded`` is the output of :func:`quotelake.sources.landed.classify`.
+    Two kinds of refusal are counted: whole responses (``kind`` 'response';
+    reasons 'http_status', 'malformed_body', 'no_prices') and coin objects
+    of accepted snapshots that cannot become quotes (``kind``
+    'coin_object', endpoint 'markets'; reasons 'missing_id',
+    'negative_value').  One outer explode yields both kinds from a single
+    pass over the bodies; copies of a response count once.  Columns:
+    fetch_date, kind, endpoint, reason, rejected (bigint: responses or
+    objects) and coins (bigint: distinct non-empty coin ids named by the
     refused rows).  Only combinations with at least one refusal appear.
     """
-    responses = once_per_response(
-        decoded.where(F.col("reason").isNotNull()).select(
-            "response_id",
-            "endpoint",
-            "reason",
-            F.col("coin_id").cast("string").alias("coin_id"),
-            utc_date("fetched_at").alias("fetch_date"),
-        )
+    rows = coerced_elements(decoded, with_responses=True)
+    is_object = F.col("position").isNotNull()
+    coin = F.when(is_object, F.col("raw_id")).otherwise(F.col("coin_id"))
+    refusals = rows.select(
+        "response_id",
+        "position",
+        F.when(is_object, F.lit("coin_object")).otherwise(F.lit("response")).alias("kind"),
+        "endpoint",
+        F.when(is_object, F.col("reason")).otherwise(F.col("response_reason")).alias("reason"),
+        F.when(coin != "", coin).alias("coin_id"),
+        utc_date("loaded_at").alias("fetch_date"),
+    ).where(F.col("reason").isNotNull())
+    once = refusals.dropDuplicates(["response_id", "position"])
+    counts = once.groupBy("fetch_date", "kind", "endpoint", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rejected"), F.count_distinct("coin_id").cast("bigint").alias("coins")
     )
-    objects = (
-        coerced_elements(decoded)
-        .where(F.col("reason").isNotNull())
-        .select(
-            "response_id",
-            "position",
-            F.lit(MARKETS_ENDPOINT).alias("endpoint"),
-            "reason",
-            F.col("raw_id").alias("coin_id"),
-            utc_date("loaded_at").alias("fetch_date"),
-        )
-        .dropDuplicates(["response_id", "position"])
-    )
-
-    def summed(rows: DataFrame, kind: str) -> DataFrame:
-        named = F.when(F.col("coin_id") != "", F.col("coin_id"))
-        counts = rows.groupBy("fetch_date", "endpoint", "reason").agg(
-            F.count(F.lit(1)).alias("rejected"), F.count_distinct(named).alias("coins")
-        )
-        return counts.select(
-            "fetch_date",
-            F.lit(kind).alias("kind"),
-            "endpoint",
-            "reason",
-            F.col("rejected").cast("bigint").alias("rejected"),
-            F.col("coins").cast("bigint").alias("coins"),
-        )
-
-    return summed(responses, "response").unionByName(summed(objects, "coin_object"))
+    return counts.select("fetch_date", "kind", "endpoint", "reason", "rejected", "coins")

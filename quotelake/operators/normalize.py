@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import epoch_ms_to_date, parse_timestamp_or_now, to_double_or_zero, to_long_or_zero
@@ -14,14 +14,18 @@ _DOUBLE_FIELDS = ("current_price", "high_24h", "low_24h", "price_change_24h", "p
 _LONG_FIELDS = ("market_cap", "total_volume")
 
 
-def coerced_elements(decoded: DataFrame) -> DataFrame:
+def coerced_elements(decoded: DataFrame, with_responses: bool = False) -> DataFrame:
     """Snapshot elements with every used field coerced, plus the raw id and a reject reason.
 
     Keeps response_id and position next to the fourteen raw market columns so
     reports can key the rows by response.  ``raw_id`` is the id as received
     (null when absent); ``reason`` is 'missing_id', 'negative_value' or null.
+    With ``with_responses`` the rows of :func:`snapshot_elements` for other
+    responses are kept too (null position, null ``reason``), with endpoint,
+    coin_id and response_reason.
     """
-    elements = snapshot_elements(decoded)
+    elements = snapshot_elements(decoded, with_responses)
+    carried = [c for c in ("endpoint", "coin_id", "response_reason") if c in elements.columns]
     typed = elements.select(
         "response_id",
         "position",
@@ -33,14 +37,19 @@ def coerced_elements(decoded: DataFrame) -> DataFrame:
         parse_timestamp_or_now("last_updated", "loaded_at").alias("last_updated"),
         "loaded_at",
         F.col("position").cast("bigint").alias("src_pos"),
+        *carried,
     )
-    reason = (
-        F.when(F.col("raw_id").isNull() | (F.col("raw_id") == ""), F.lit("missing_id"))
-        .when((F.col("market_cap") < 0) | (F.col("total_volume") < 0), F.lit("negative_value"))
-    )
+    reason = F.when(F.col("position").isNotNull(), refusal_reason())
     return typed.withColumn("reason", reason)
 
 
+def refusal_reason() -> Column:
+    """Why a coerced coin object cannot become a quote ('missing_id', 'negative_value'), or null."""
+    return F.when(F.col("raw_id").isNull() | (F.col("raw_id") == ""), F.lit("missing_id")).when(
+        (F.col("market_cap") < 0) | (F.col("total_volume") < 0), F.lit("negative_value")
+    )
+
+
 def quotes_of(elements: DataFrame) -> DataFrame:
     """The accepted rows of :func:`coerced_elements`, in the raw market table's columns."""
     return elements.where(F.col("reason").isNull()).select(*names(RAW_MARKET))

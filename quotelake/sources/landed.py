@@ -96,12 +96,12 @@ def classify(landed: DataFrame) -> DataFrame:
     return with_decoded_body(landed).withColumn("reason", rejection_reason())
 
 
+def is_accepted_snapshot() -> Column:
+    return (F.col("endpoint") == MARKETS_ENDPOINT) & (F.col("status") == HTTP_OK) & F.col("elements").isNotNull()
+
+
 def accepted_snapshots(decoded: DataFrame) -> DataFrame:
-    return decoded.where(
-        (F.col("endpoint") == MARKETS_ENDPOINT)
-        & (F.col("status") == HTTP_OK)
-        & F.col("elements").isNotNull()
-    )
+    return decoded.where(is_accepted_snapshot())
 
 
 def accepted_histories(decoded: DataFrame) -> DataFrame:
@@ -112,19 +112,37 @@ def accepted_histories(decoded: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_elements(decoded: DataFrame) -> DataFrame:
+def snapshot_elements(decoded: DataFrame, with_responses: bool = False) -> DataFrame:
     """One row per array element of each accepted snapshot landing.
 
     Columns: response_id, fetched_at, loaded_at, position (0-based int),
     element (the element's JSON text), is_object, and the twelve used fields
     as text (all null when the element is not an object).
+
+    With ``with_responses`` every decoded response is kept, so one pass over
+    the bodies serves both response-level and element-level reports: any
+    response that is not an accepted snapshot (or is an empty one) gives one
+    row with a null position, and endpoint, coin_id and the response's
+    ``reason`` (as ``response_reason``) are carried along.
     """
-    exploded = accepted_snapshots(decoded).select(
-        "response_id",
-        "fetched_at",
-        load_time("fetched_at").alias("loaded_at"),
-        F.posexplode("elements").alias("position", "element"),
-    )
+    if with_responses:
+        exploded = decoded.select(
+            "response_id",
+            "fetched_at",
+            load_time("fetched_at").alias("loaded_at"),
+            "endpoint",
+            F.col("coin_id").cast("string").alias("coin_id"),
+            F.col("reason").alias("response_reason"),
+            F.posexplode_outer(F.when(is_accepted_snapshot(), F.col("elements"))).alias("position", "element"),
+        )
+    else:
+        exploded = accepted_snapshots(decoded).select(
+            "response_id",
+            "fetched_at",
+            load_time("fetched_at").alias("loaded_at"),
+            F.posexplode("elements").alias("position", "element"),
+        )
+    carried = [c for c in ("endpoint", "coin_id", "response_reason") if c in exploded.columns]
     parsed = exploded.select(
         "*",
         F.col("element").startswith("{").alias("is_object"),
@@ -138,6 +156,7 @@ def snapshot_elements(decoded: DataFrame) -> DataFrame:
         "element",
         "is_object",
         *[F.when(F.col("is_object"), F.col(f"_fields.`{name}`")).alias(name) for name in SNAPSHOT_FIELDS],
+        *carried,
     )
 
 
