@@ -304,6 +304,12 @@ FROM (
          CAST(sum(CAST(market_cap AS HUGEINT)) OVER (PARTITION BY price_date) AS DECIMAL(38,0)) AS day_market_cap
   FROM cleaned_market)"""
 
+DAILY_CAP_RANK_SQL = _with(_CLEANED_MARKET) + """
+SELECT price_date,
+       CAST(row_number() OVER (PARTITION BY price_date ORDER BY market_cap DESC, coin_id) AS INTEGER) AS rank,
+       coin_id, market_cap
+FROM cleaned_market"""
+
 LATE_QUOTES_SQL = """
 SELECT load_date, count(*) AS late_quotes, count(DISTINCT id) AS coins,
        CAST(max(load_date - quote_date) AS INTEGER) AS max_days_late
@@ -386,4 +392,5 @@ EXPECTED_SQL = {
     "fetch_day_coverage": FETCH_DAY_COVERAGE_SQL,
     "price_return_stats": PRICE_RETURN_STATS_SQL,
     "cap_dominance": CAP_DOMINANCE_SQL,
+    "daily_cap_rank": DAILY_CAP_RANK_SQL,
 }

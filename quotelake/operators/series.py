@@ -12,13 +12,15 @@ depend on input order or partitioning.
 from __future__ import annotations
 
 import datetime as dt
+import operator
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, date_literal, on_utc_day, relative_change, utc_date
-from ..plans.checkpoints import shared_checkpoint_dir
+from ..plans.checkpoints import broadcast_if_small, shared_checkpoint_dir
 from ..schemas import CLEANED_HISTORY, CLEANED_MARKET, WATCHLIST, names
 
 CLEANED_MARKET_COLUMNS = names(CLEANED_MARKET)
@@ -243,30 +245,42 @@ def top_k_by_cap(rows: DataFrame, k: int = 10) -> DataFrame:
     return numbered(rows.orderBy(*by_cap()).limit(k), by_cap())
 
 
-def global_rank(rows: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+def global_rank(rows: DataFrame, order: Sequence[Column], name: str = "rank", within: Sequence[str] = ()) -> DataFrame:
     """Number every row 1..n in a total order without funnelling rows into one task.
 
-    Rows are range-partitioned and sorted by ``order``; each partition numbers
-    its rows locally, and a table of per-partition counts (one row per
-    partition, so its size is bounded by the partition count, not the data)
-    supplies each partition's offset.  The partitioned rows are checkpointed
-    to the session's shared checkpoint folder, which also cuts the lineage.
+    Rows are range-partitioned and sorted by ``within`` then ``order``; each
+    partition numbers its rows locally, and a table of per-partition counts
+    supplies each partition's offset.  With ``within`` the numbering restarts
+    for every group (for example every day): a large group spans several
+    partitions instead of landing in one task.  The count table has one row
+    per partition and group that meet; since groups lead the range key, each
+    partition holds a contiguous run of groups, so the table is bounded by
+    partitions plus groups, and its size is checked before it is broadcast.
+    The partitioned rows are checkpointed to the session's shared folder,
+    which also cuts the lineage.
     """
     shared_checkpoint_dir(rows.sparkSession)
+    keys = ["_part", *within]
     # Materialise the partitioned rows once, so that the numbering and the
     # counts below see the same partition of every row.
-    spread = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
-    local = spread.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = spread.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    spread = (
+        rows.repartitionByRange(*[F.col(c) for c in within], *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = spread.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    counts = spread.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy(*within) if within else Window).orderBy("_part")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    joined = local.join(F.broadcast(offsets), "_part")
-    ranked = joined.select((F.col("_offset") + F.col("_local")).cast("int").alias(name), *rows.columns)
-    return ranked
+    # One row per partition without groups; checked when groups multiply it.
+    small = broadcast_if_small(offsets) if within else F.broadcast(offsets)
+    match = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    joined = local.join(small, reduce(operator.and_, match))
+    return joined.select((F.col("_offset") + F.col("_local")).cast("int").alias(name), *rows.columns)
 
 
 def sort_by_cap(rows: DataFrame) -> DataFrame:
@@ -274,6 +288,19 @@ def sort_by_cap(rows: DataFrame) -> DataFrame:
     return global_rank(rows, by_cap())
 
 
+def daily_cap_rank(cleaned: DataFrame) -> DataFrame:
+    """Each coin's market-cap rank within its day (1 = largest), ties by coin_id.
+
+    A day holds every coin quoted on it, so the ranking restarts per day
+    through :func:`global_rank` rather than a window partitioned by day,
+    which would put a whole day in one task.  Columns: price_date, rank,
+    coin_id, market_cap.
+    """
+    quotes = cleaned.select("price_date", "coin_id", "market_cap")
+    ranked = global_rank(quotes, by_cap(), within=["price_date"])
+    return ranked.select("price_date", "rank", "coin_id", "market_cap")
+
+
 # Pages ending within this many rows are cut with a top-k; deeper pages are
 # cut from the distributed global ranking instead.
 TOP_K_PAGE_ROWS = 100_000

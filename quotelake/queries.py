@@ -388,6 +388,10 @@ def page_by_cap(spark: SparkSession, tables_dir: str, as_of=AS_OF, per_page: int
 # -------------------------------------------------------- marts and dashboard
 
 
+def daily_cap_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.daily_cap_rank(series.dedup_market(series.clean_market(market_quotes(spark, tables_dir)), _SHARE_COLUMNS))
+
+
 def cap_dominance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.cap_shares(series.dedup_market(series.clean_market(market_quotes(spark, tables_dir)), _SHARE_COLUMNS))
 

@@ -22,7 +22,7 @@ PURE_QUERIES = (
     "page_by_cap", "mart_top_coins", "mart_portfolio", "mart_price_change", "mart_change_from_start",
     "mart_market_overview", "dash_kpis", "dash_top_bar", "dash_trend", "dash_trend_range", "dash_details",
     "daily_returns", "late_quotes", "fetch_day_coverage", "quarantine_summary", "price_return_stats",
-    "cap_dominance",
+    "cap_dominance", "daily_cap_rank",
 )
 
 
@@ -92,3 +92,9 @@ def test_broadcast_only_below_the_row_bound(spark):
         assert small.count() == large.count() == 400
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_daily_rank_has_no_window_over_a_whole_day(spark, small_dir):
+    text = plan(q.daily_cap_rank(spark, small_dir))
+    assert "BroadcastHashJoin" in text and "Window" in text
+    assert not re.search(r"Window \(\d+\)\nInput \[\d+\]: \[price_date", text)

@@ -36,3 +36,22 @@ def test_top_k_and_distributed_pages_agree_with_a_plain_sort(coins, page):
 def test_sort_by_cap_numbers_every_row_once(coins):
     got = sorted((r["rank"], r["coin_id"]) for r in series.sort_by_cap(coins).collect())
     assert got == _plain_order(coins)
+
+
+def test_daily_cap_rank_restarts_per_day_even_when_one_day_spans_partitions(spark):
+    import datetime as dt
+
+    # One hot day with most rows, two small days and a row with no day; made up for the test.
+    hot, other = dt.date(2026, 9, 1), dt.date(2026, 9, 2)
+    rows = [(hot, f"h{n:03d}", (n * 13) % 17 * 10) for n in range(300)]
+    rows += [(other, f"o{n}", n % 3) for n in range(6)] + [(dt.date(2026, 9, 3), "solo", 5), (None, "undated", 1)]
+    frame = spark.createDataFrame(rows, "price_date date, coin_id string, market_cap bigint").repartition(5)
+    got = sorted((tuple(r) for r in series.daily_cap_rank(frame).collect()), key=repr)
+    by_day = {}
+    for day, coin, cap in rows:
+        by_day.setdefault(day, []).append((coin, cap))
+    want = []
+    for day, members in by_day.items():
+        ordered = sorted(members, key=lambda m: (-m[1], m[0]))
+        want += [(day, i + 1, coin, cap) for i, (coin, cap) in enumerate(ordered)]
+    assert got == sorted(want, key=repr)
