@@ -94,7 +94,7 @@ def test_broadcast_only_below_the_row_bound(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_daily_rank_has_no_window_over_a_whole_day(spark, small_dir):
+def test_daily_rank_numbers_rows_per_partition_and_day(spark, small_dir):
     text = plan(q.daily_cap_rank(spark, small_dir))
-    assert "BroadcastHashJoin" in text and "Window" in text
-    assert not re.search(r"Window \(\d+\)\nInput \[\d+\]: \[price_date", text)
+    assert "BroadcastHashJoin" in text
+    assert re.search(r"row_number\(\) windowspecdefinition\(_part#\d+, price_date#\d+", text)
