@@ -54,13 +54,12 @@ def refresh_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None
     collected (one row per UTC day in the batch) and rebuilt together.
     """
     load_batch_to_raw(warehouse, batch, batch_id)
-    span = batch.select(utc_date("fetched_at").alias("day"), F.col("fetched_at"))
-    days = [r["day"] for r in span.select("day").distinct().collect()]
-    if not days:
+    per_day = batch.groupBy(utc_date("fetched_at").alias("day")).agg(F.max("fetched_at").alias("last")).collect()
+    if not per_day:
         return
-    promote_fetch_days(warehouse, days)
-    last = span.agg(F.max("fetched_at")).first()[0]
-    refresh_marts(warehouse, max(days), last.replace(microsecond=0))
+    promote_fetch_days(warehouse, [r["day"] for r in per_day])
+    latest = max(per_day, key=lambda r: r["last"])
+    refresh_marts(warehouse, latest["day"], latest["last"].replace(microsecond=0))
 
 
 def _run(
