@@ -1,4 +1,4 @@
-"""Dedup and the upsert merge rule against a brute-force walk on generated rows.
+"""Dedup, the upsert merge rule and ranking within groups against brute-force walks on generated rows.
 
 Rows are generated for the test: few coins, days and load times, so repeated
 keys, equal versions and copies are common.
@@ -71,3 +71,22 @@ def test_merge_newest_lets_the_batch_win_ties(spark, current_rows, batch_rows):
         if k not in want or r[3] >= want[k][3]:
             want[k] = r[:4]
     assert sorted(tuple(r) for r in merged.collect()) == sorted(want.values())
+
+
+ranked_row = st.tuples(st.sampled_from([None, 1, 2, 3]), st.integers(0, 5))
+
+
+@relaxed
+@given(st.lists(ranked_row, max_size=60), st.integers(1, 6))
+def test_rank_within_groups_equals_a_plain_sort(spark, generated, parts):
+    from pyspark.sql import functions as F
+
+    rows = [(group, f"c{n:03d}", cap) for n, (group, cap) in enumerate(generated)]
+    frame = spark.createDataFrame(rows, "grp int, coin_id string, market_cap bigint").repartition(parts)
+    ranked = series.global_rank(frame, [F.col("market_cap").desc(), F.col("coin_id")], within=["grp"])
+    got = sorted((tuple(r) for r in ranked.collect()), key=repr)
+    want = []
+    for group in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[2], r[1]))
+        want += [(i + 1, *r) for i, r in enumerate(members)]
+    assert got == sorted(want, key=repr)
