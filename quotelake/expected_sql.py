@@ -310,6 +310,16 @@ SELECT price_date,
        coin_id, market_cap
 FROM cleaned_market"""
 
+RANK_MOVES_SQL = _with(_CLEANED_MARKET) + """,
+ranks AS (
+  SELECT price_date, coin_id,
+         CAST(row_number() OVER (PARTITION BY price_date ORDER BY market_cap DESC, coin_id) AS INTEGER) AS rank
+  FROM cleaned_market)
+SELECT price_date, coin_id, rank, prev_date, prev_rank, CAST(prev_rank - rank AS INTEGER) AS rank_change
+FROM (
+  SELECT *, lag(price_date) OVER w AS prev_date, lag(rank) OVER w AS prev_rank
+  FROM ranks WINDOW w AS (PARTITION BY coin_id ORDER BY price_date))"""
+
 LATE_QUOTES_SQL = """
 SELECT load_date, count(*) AS late_quotes, count(DISTINCT id) AS coins,
        CAST(max(load_date - quote_date) AS INTEGER) AS max_days_late
@@ -393,4 +403,5 @@ EXPECTED_SQL = {
     "price_return_stats": PRICE_RETURN_STATS_SQL,
     "cap_dominance": CAP_DOMINANCE_SQL,
     "daily_cap_rank": DAILY_CAP_RANK_SQL,
+    "rank_moves": RANK_MOVES_SQL,
 }

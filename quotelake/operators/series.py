@@ -301,6 +301,26 @@ def daily_cap_rank(cleaned: DataFrame) -> DataFrame:
     return ranked.select("price_date", "rank", "coin_id", "market_cap")
 
 
+def rank_moves(ranks: DataFrame) -> DataFrame:
+    """Each coin's daily rank against its previous ranked day, from :func:`daily_cap_rank` rows.
+
+    ``rank_change`` is the previous rank minus the current one, so a coin
+    that climbs has a positive change; it is null on a coin's first day.
+    The window is keyed by coin and holds one row per day the coin was
+    quoted.  Columns: price_date, coin_id, rank, prev_date, prev_rank,
+    rank_change.
+    """
+    by_day = Window.partitionBy("coin_id").orderBy("price_date")
+    moved = ranks.select(
+        "price_date",
+        "coin_id",
+        "rank",
+        F.lag("price_date").over(by_day).alias("prev_date"),
+        F.lag("rank").over(by_day).alias("prev_rank"),
+    )
+    return moved.withColumn("rank_change", (F.col("prev_rank") - F.col("rank")).cast("int"))
+
+
 # Pages ending within this many rows are cut with a top-k; deeper pages are
 # cut from the distributed global ranking instead.
 TOP_K_PAGE_ROWS = 100_000

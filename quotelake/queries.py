@@ -392,6 +392,10 @@ def daily_cap_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.daily_cap_rank(series.dedup_market(series.clean_market(market_quotes(spark, tables_dir)), _SHARE_COLUMNS))
 
 
+def rank_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.rank_moves(daily_cap_rank(spark, tables_dir))
+
+
 def cap_dominance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.cap_shares(series.dedup_market(series.clean_market(market_quotes(spark, tables_dir)), _SHARE_COLUMNS))
 

@@ -22,7 +22,7 @@ PURE_QUERIES = (
     "page_by_cap", "mart_top_coins", "mart_portfolio", "mart_price_change", "mart_change_from_start",
     "mart_market_overview", "dash_kpis", "dash_top_bar", "dash_trend", "dash_trend_range", "dash_details",
     "daily_returns", "late_quotes", "fetch_day_coverage", "quarantine_summary", "price_return_stats",
-    "cap_dominance", "daily_cap_rank",
+    "cap_dominance", "daily_cap_rank", "rank_moves",
 )
 
 

@@ -55,3 +55,22 @@ def test_daily_cap_rank_restarts_per_day_even_when_one_day_spans_partitions(spar
         ordered = sorted(members, key=lambda m: (-m[1], m[0]))
         want += [(day, i + 1, coin, cap) for i, (coin, cap) in enumerate(ordered)]
     assert got == sorted(want, key=repr)
+
+
+def test_rank_moves_compare_each_coin_with_its_previous_quoted_day(spark):
+    import datetime as dt
+
+    d1, d2, d4 = dt.date(2026, 9, 1), dt.date(2026, 9, 2), dt.date(2026, 9, 4)
+    # Coin b overtakes a on day 2; c is missing on day 2 and returns on day 4. Made up for the test.
+    rows = [(d1, "a", 30), (d1, "b", 20), (d1, "c", 10), (d2, "a", 5), (d2, "b", 50), (d4, "c", 99), (d4, "a", 1)]
+    ranks = series.daily_cap_rank(spark.createDataFrame(rows, "price_date date, coin_id string, market_cap bigint"))
+    got = sorted(tuple(r) for r in series.rank_moves(ranks).collect())
+    assert got == [
+        (d1, "a", 1, None, None, None),
+        (d1, "b", 2, None, None, None),
+        (d1, "c", 3, None, None, None),
+        (d2, "a", 2, d1, 1, -1),
+        (d2, "b", 1, d1, 2, 1),
+        (d4, "a", 2, d2, 2, 0),
+        (d4, "c", 1, d1, 3, 2),
+    ]
