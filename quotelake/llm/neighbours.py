@@ -179,7 +179,7 @@ def _improved(placed: DataFrame, floors: DataFrame, count: int) -> DataFrame:
     queries = queries.select("query_id", "vector", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
     parts = max(1, -(-floors.count() // QUERIES_AT_ONCE))
     sent = queries.mapInArrow(reaching, "query_id long, vector array<double>, floor double, block int").withColumn("part", F.expr(f"pmod(xxhash64(query_id), {parts})"))
-    held = placed.select("vec_id", "vector", F.col(home).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("long").alias("part"))
+    held = placed.select("vec_id", "vector", F.col(home).alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
 
     def compare(asked: pa.Table, block: pa.Table) -> pa.Table:
         if not asked.num_rows or not block.num_rows:
