@@ -112,8 +112,8 @@ def candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the smallest index that links reach; a link is 100 * intersection >= percent * union."""
+def linked_groups(sets: list[np.ndarray], percent: int, ids: np.ndarray) -> np.ndarray:
+    """For each set the smallest index that links reach; a link is 100 * intersection >= percent * union, or an equal id."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
     values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -130,8 +130,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     near = np.empty((n, n), bool)
     for i in range(n):
         common = overlap[i].astype(np.int64)
-        near[i] = 100 * common >= percent * (sizes[i] + sizes - common)
-    near[np.arange(n), np.arange(n)] = True
+        near[i] = (100 * common >= percent * (sizes[i] + sizes - common)) | (ids == ids[i])
     group = np.full(n, -1)
     for i in range(n):
         if group[i] < 0:
@@ -143,26 +142,28 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def confirmed_links(docs: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges ``(a, b)`` that join each class to the first one that exact links reach within its family."""
+def confirmed_components(docs: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(id, component)`` of the classes that exact links join within ``families (id, component, n_shingles)``."""
 
     def confirm(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("id")
+        table = table.combine_chunks().sort_by("id").combine_chunks()
         ids = table.column("id").to_numpy()
-        group = linked_groups(shingle_sets(table.column("text").chunk(0), size), percent)
-        return pa.table({"a": ids, "b": ids[group]})
+        group = linked_groups(shingle_sets(table.column("text").chunk(0), size), percent, ids)
+        return pa.table({"a": ids, "b": ids[group], "parts": table.column("parts")})
 
     sized = families.groupBy("component").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("words"))
     parts = F.ceil(F.greatest(F.col("members") / FAMILY_TEXTS, F.col("words") / FAMILY_WORDS)).cast("int")
     pivot = F.expr(f"pmod(xxhash64(id, 1), greatest(1, members div {FAMILY_TEXTS // 64})) = 0 and parts > 1")
+    own = F.array(F.expr("cast(pmod(xxhash64(id), parts) as int)"))
     placed = (
         families.join(sized, "component")
         .withColumn("parts", parts)
-        .withColumn("part", F.when(pivot, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.expr("cast(pmod(xxhash64(id), parts) as int)"))))
-        .select("id", "component", F.explode("part").alias("part"))
+        .select("id", "component", "parts", F.explode(F.when(pivot, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)).alias("part"))
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    return texts.join(broadcast_if_small(placed), "id").groupBy("component", "part").applyInArrow(confirm, "a long, b long")
+    links = texts.join(broadcast_if_small(placed), "id").groupBy("component", "part").applyInArrow(confirm, "a long, b long, parts int").checkpoint()
+    whole = links.where("parts = 1").select(F.col("a").alias("id"), F.col("b").alias("component")).distinct()
+    return whole.union(connected_components(links.where("parts > 1")))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -185,7 +186,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     families = connected_components(candidate_pairs(classes, percent / 100))
     families = families.join(classes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id")
-    linked = connected_components(confirmed_links(docs, families, shingle_words, percent))
+    linked = confirmed_components(docs, families, shingle_words, percent)
     copied = classes.where("copies > 1").select("set_key", F.col("id").alias("class_id"))
     return (
         signed.drop("sketch")
