@@ -131,7 +131,7 @@ class PerfectHash:
             seed, slots = int(seeds[fits.argmax()]), slots[fits.argmax()]
             self._place(bucket[members[0]], seed, slots, members, free)
         for members, slot in zip([m for m in by_bucket if len(m) == 1], np.flatnonzero(free), strict=True):
-            self._place(bucket[members[0]], -1 - slot, slot, members, free)
+            self._place(bucket[members[0]], -1 - slot, slot, members[0], free)
         self.keys = keys[self.order]
 
     def _place(self, bucket: int, seed: int, slots: np.ndarray, members: np.ndarray, free: np.ndarray) -> None:

@@ -79,6 +79,8 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 def _rows(measured: np.ndarray, first: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Weight rows of every line: one for each measurement of the line, of its predecessor and of its successor."""
     count = measured.shape[1]
+    if not len(measured):
+        return np.zeros((0, 3 * count), np.int64)
     own = np.stack([np.searchsorted(edges[i], measured[:, i]) for i in range(count)], axis=1)
     missing = np.full((1, count), BINS)
     before = np.concatenate([missing, own[:-1]])

@@ -47,8 +47,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offset of each text in them; null counts as empty."""
+    if isinstance(column, pa.ChunkedArray):
+        column = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], pa.string())
     column = column.cast(pa.large_string()).fill_null("")
     _, offsets, data = column.buffers()
     if not len(column) or data is None:
