@@ -22,6 +22,14 @@ NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A time of day followed by a zone designator: 'Z' or an offset such as +03:00.
 ZONED_TIME_TEXT = r"(?i)[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?\s*(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
+# An ISO-8601 date and time, with or without seconds, fraction and zone.
+DATE_TIME_TEXT = r"(?i)^[0-9]{4}-[0-9]{2}-[0-9]{2}[t ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?\s*(z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+# Its first sixteen characters when no seconds follow.
+TO_THE_MINUTE = r"^(.{16})(?!:)"
+
+# Plain decimal text: captures the digits before the point.
+WHOLE_PART = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+
 # A JSON pair whose first item is an integer: captures that integer's text.
 LEADING_INTEGER = r"^\[\s*(-?[0-9]+)\s*[,\]]"
 
@@ -47,11 +55,14 @@ def to_double_or_zero(c) -> Column:
 def to_long_or_zero(c) -> Column:
     """Numeric text or number truncated toward zero to a 64-bit integer; else 0.
 
-    The value passes through ``decimal(38,18)`` so that integers above 2^53 stay
-    exact and fractions truncate instead of rounding.
+    Of plain decimals the digits before the point are taken, so a long fraction
+    never rounds up.  Text with an exponent passes through ``decimal(38,18)``.
     """
     c = _col(c).cast("string")
-    value = F.when(c.rlike(NUMBER_TEXT), c.try_cast("decimal(38,18)").try_cast("bigint"))
+    whole = F.regexp_extract(c, WHOLE_PART, 1)
+    value = F.when(whole != "", whole.try_cast("bigint")).when(
+        c.rlike(NUMBER_TEXT), c.try_cast("decimal(38,18)").try_cast("bigint")
+    )
     return F.coalesce(value, F.lit(0).cast("bigint"))
 
 
@@ -75,13 +86,14 @@ def _utc_wall_clock_seconds(ntz: Column) -> Column:
 
 
 def parse_timestamp_or_now(text, load_ts) -> Column:
-    """ISO-8601 text to a UTC instant in whole seconds; unreadable or missing text gives load_ts.
+    """ISO-8601 date-time text to a UTC instant in whole seconds; unreadable or missing text gives load_ts.
 
     Text with a trailing ``Z`` or offset is read as that instant; text without
     one is read as UTC wall-clock time, whatever the session time zone is.
     Fractional seconds are dropped, not rounded.
     """
     text = F.trim(_col(text).cast("string"))
+    text = F.when(text.rlike(DATE_TIME_TEXT), F.regexp_replace(text, TO_THE_MINUTE, "$1:00"))
     has_offset = text.rlike(ZONED_TIME_TEXT)
     zoned = _whole_seconds(F.try_to_timestamp(text))
     local = F.timestamp_seconds(_utc_wall_clock_seconds(text.try_cast("timestamp_ntz")))

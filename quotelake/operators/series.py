@@ -321,22 +321,6 @@ def rank_moves(ranks: DataFrame) -> DataFrame:
     return moved.withColumn("rank_change", (F.col("prev_rank") - F.col("rank")).cast("int"))
 
 
-# Pages ending within this many rows are cut with a top-k; deeper pages are
-# cut from the distributed global ranking instead.
-TOP_K_PAGE_ROWS = 100_000
-
-
-def page_by_cap(rows: DataFrame, per_page: int = 50, page: int = 1, top_k_rows: int = TOP_K_PAGE_ROWS) -> DataFrame:
-    """Ranks (page-1)*per_page+1 .. page*per_page of the market-cap order; empty past the end.
-
-    An early page gathers only ``page * per_page`` rows through a top-k.  A
-    page ending past ``top_k_rows`` would gather its whole prefix in one
-    task, so it is cut from :func:`global_rank` instead, which numbers every
-    row without funnelling them.
-    """
-    first, last = (page - 1) * per_page, page * per_page
-    if last > top_k_rows:
-        return global_rank(rows, by_cap()).where(F.col("rank").between(first + 1, last))
-    best = rows.orderBy(*by_cap()).limit(last)
-    return numbered(best, by_cap()).where(F.col("rank") > first)
-
+def page_by_cap(rows: DataFrame, per_page: int = 50, page: int = 1) -> DataFrame:
+    """Ranks (page-1)*per_page+1 .. page*per_page of the market-cap order; empty past the end."""
+    return global_rank(rows, by_cap()).where(F.col("rank").between((page - 1) * per_page + 1, page * per_page))

@@ -25,7 +25,7 @@ from ..operators.marts import mart_market_overview, mart_portfolio, mart_price_c
 from ..operators.normalize import coerced_elements, points_of, quotes_of, refused_objects_of
 from ..operators.series import clean_market, clean_history, dedup_history, dedup_market, keep_newest
 from ..schemas import HISTORY_ENDPOINT, MARKETS_ENDPOINT, names
-from ..sources.landed import classify, fetched_on, history_pairs, once_per_response, spread_narrow_scan
+from ..sources.landed import classify, fetched_on, history_pairs, once_per_response
 from .warehouse import (
     CLEANED_HISTORY_TABLE,
     CLEANED_MARKET_TABLE,
@@ -118,7 +118,7 @@ def load_raw(
     per-response report, staged in the warehouse.
     """
     load_id = load_id or new_load_id()
-    decoded = classify(spread_narrow_scan(landed)).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = classify(landed).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     elements = pairs = None
     try:
         if require_both_feeds:

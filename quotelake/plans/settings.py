@@ -16,20 +16,19 @@ from pyspark.sql import SparkSession
 MIB = 1024 * 1024
 TARGET_PARTITION_BYTES = 256 * MIB
 MIN_SHUFFLE_PARTITIONS = 200
-MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def scale_settings(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
     """SQL settings for a run that reads about ``input_bytes`` of Parquet.
 
     The shuffle partition count is the input size over the target partition
-    size, kept between 200 and 200,000; it is an upper bound that adaptive
+    size, 200 at least; it is an upper bound that adaptive
     execution coalesces down to the target once it sees how much each
     shuffle really holds (dedup and day totals are combined map-side, so
     their shuffles carry far less than the input).
     """
     wanted = math.ceil(max(input_bytes, 0) / target_partition_bytes)
-    partitions = min(max(wanted, MIN_SHUFFLE_PARTITIONS), MAX_SHUFFLE_PARTITIONS)
+    partitions = max(wanted, MIN_SHUFFLE_PARTITIONS)
     return {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",

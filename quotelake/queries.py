@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.columns import (
-    LEADING_INTEGER,
     date_literal,
     epoch_ms_to_date as epoch_ms_to_date_column,
     fill_null_timestamps as fill_null_timestamp_columns,
@@ -36,11 +35,15 @@ from .plans import jobs
 from .plans.warehouse import (
     CLEANED_HISTORY_TABLE,
     CLEANED_MARKET_TABLE,
+    MART_MARKET_OVERVIEW,
+    MART_PORTFOLIO,
+    MART_PRICE_CHANGE,
     MART_TOP_COINS,
     QUARANTINE_ELEMENTS,
     QUARANTINE_RESPONSES,
     RAW_HISTORY_TABLE,
     RAW_MARKET_TABLE,
+    TableSpec,
     Warehouse,
 )
 from .schemas import CLEANED_MARKET, PORTFOLIO_COLUMNS, RAW_HISTORY, RAW_MARKET, WATCHLIST, names
@@ -71,7 +74,7 @@ def price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded(spark, tables_dir) -> DataFrame:
-    return landing.classify(landing.spread_narrow_scan(landed_responses(spark, tables_dir)))
+    return landing.classify(landed_responses(spark, tables_dir))
 
 
 def _cleaned_market(spark, tables_dir) -> DataFrame:
@@ -171,23 +174,23 @@ def scan_market_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _elements_once(spark, tables_dir).select("response_id", "position", "id", "fetched_at")
 
 
-def _accepted_histories_once(spark, tables_dir, coins=None) -> DataFrame:
+def _history_points(spark, tables_dir, points, *columns, coin=None) -> DataFrame:
+    """The columns and a count of ``points`` for each accepted history, counted before copies are dropped."""
     landed = landed_responses(spark, tables_dir)
-    if coins is not None:
-        landed = landed.where(F.col("coin_id").isin(list(coins)))
-    return landing.accepted_histories(landing.with_decoded_body(landing.spread_narrow_scan(landed)))
+    if coin is not None:
+        landed = landed.where(F.col("coin_id") == coin)
+    histories = landing.fetched_histories(landing.with_decoded_body(landed))
+    counted = F.when(F.col("prices").isNotNull(), F.size(points)).cast("int").alias("points")
+    return landing.once_per_response(histories.select("response_id", *columns, counted)).where(F.col("points").isNotNull())
 
 
 def scan_price_history(spark: SparkSession, tables_dir: str, coin: str = "bitcoin") -> DataFrame:
-    accepted = _accepted_histories_once(spark, tables_dir, [coin])
-    return landing.once_per_response(
-        accepted.select("response_id", "fetched_at", F.size("prices").cast("int").alias("points"))
-    )
+    return _history_points(spark, tables_dir, "prices", "fetched_at", coin=coin)
 
 
 def scan_many_histories(spark: SparkSession, tables_dir: str, coins: Sequence[str] = WATCHLIST) -> DataFrame:
     landed = landed_responses(spark, tables_dir).where(F.col("coin_id").isin(list(coins)))
-    pairs = landing.history_pairs(landing.with_decoded_body(landing.spread_narrow_scan(landed)))
+    pairs = landing.history_pairs(landing.with_decoded_body(landed))
     return pairs.select("coin_id", "response_id", "position", "ts_ms", "price").dropDuplicates(
         ["response_id", "position"]
     )
@@ -202,7 +205,7 @@ def split_failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_json_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = landed_responses(spark, tables_dir).where(F.col("status") == 200)
-    decoded = landing.with_decoded_body(landing.spread_narrow_scan(landed))
+    decoded = landing.with_decoded_body(landed)
     is_markets = F.col("endpoint") == "markets"
     ok = F.when(is_markets, F.col("elements").isNotNull()).otherwise(F.col("prices").isNotNull())
     ok = F.coalesce(ok & F.col("body").isNotNull(), F.lit(False))
@@ -212,9 +215,7 @@ def decode_json_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_known_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _elements_once(spark, tables_dir).select(
-        "response_id", "position", landing.present_fields(F.col("element")).alias("present")
-    )
+    return _elements_once(spark, tables_dir).select("response_id", "position", "present")
 
 
 def explode_price_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,14 +228,8 @@ def tag_coin_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     The count is taken inside the row (a filter over the prices array), so it
     needs no explode and no join.
     """
-    accepted = _accepted_histories_once(spark, tables_dir)
-    readable = F.filter(
-        "prices", lambda pair: F.regexp_extract(pair, LEADING_INTEGER, 1).try_cast("bigint").isNotNull()
-    )
-    tagged = accepted.select(
-        "response_id", F.col("coin_id").cast("string").alias("coin_id"), F.size(readable).cast("int").alias("points")
-    )
-    return landing.once_per_response(tagged)
+    readable = F.filter("prices", lambda pair: landing.pair_time(pair).isNotNull())
+    return _history_points(spark, tables_dir, readable, F.col("coin_id").cast("string").alias("coin_id"))
 
 
 def normalize_market(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -403,33 +398,57 @@ def cap_dominance(spark: SparkSession, tables_dir: str) -> DataFrame:
 _SHARE_COLUMNS = ("coin_id", "price_date", "market_cap")
 
 
-def mart_top_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _top_coins(spark, tables_dir) -> DataFrame:
     return marts.mart_top_coins(series.clean_market(market_quotes(spark, tables_dir)))
 
 
-def mart_portfolio(spark: SparkSession, tables_dir: str, watchlist: Sequence[str] = WATCHLIST) -> DataFrame:
+def _portfolio(spark, tables_dir, watchlist=WATCHLIST) -> DataFrame:
     quotes = market_quotes(spark, tables_dir).where(F.col("id").isin(list(watchlist)))
     return marts.mart_portfolio(series.clean_market(quotes), watchlist)
 
 
-def mart_price_change(spark: SparkSession, tables_dir: str, run_ts=RUN_TS) -> DataFrame:
-    return marts.mart_price_change(_cleaned_history(spark, tables_dir), run_ts)
+def _market_overview(spark, tables_dir, as_of=AS_OF, run_ts=RUN_TS) -> DataFrame:
+    return marts.mart_market_overview(_cleaned_market_day(spark, tables_dir, as_of, _TOTAL_COLUMNS), as_of, run_ts)
+
+
+def _stored_mart(spark, table: TableSpec, rows: DataFrame, warehouse: Warehouse | None) -> DataFrame:
+    """Overwrite a mart in full and read it back; without a warehouse, in a fresh one."""
+    warehouse = warehouse or _warehouse(spark, table.folder.replace("/", "-"))
+    warehouse.overwrite_mart(table, rows)
+    return warehouse.read(table)
+
+
+def mart_top_coins(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return _stored_mart(spark, MART_TOP_COINS, _top_coins(spark, tables_dir), warehouse)
+
+
+def mart_portfolio(
+    spark: SparkSession, tables_dir: str, watchlist: Sequence[str] = WATCHLIST, warehouse: Warehouse | None = None
+) -> DataFrame:
+    return _stored_mart(spark, MART_PORTFOLIO, _portfolio(spark, tables_dir, watchlist), warehouse)
+
+
+def mart_price_change(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, warehouse: Warehouse | None = None) -> DataFrame:
+    rows = marts.mart_price_change(_cleaned_history(spark, tables_dir), run_ts)
+    return _stored_mart(spark, MART_PRICE_CHANGE, rows, warehouse)
 
 
 def mart_change_from_start(spark: SparkSession, tables_dir: str, run_ts=RUN_TS) -> DataFrame:
     return marts.mart_change_from_start(_cleaned_history(spark, tables_dir), run_ts)
 
 
-def mart_market_overview(spark: SparkSession, tables_dir: str, as_of=AS_OF, run_ts=RUN_TS) -> DataFrame:
-    return marts.mart_market_overview(_cleaned_market_day(spark, tables_dir, as_of, _TOTAL_COLUMNS), as_of, run_ts)
+def mart_market_overview(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, run_ts=RUN_TS, warehouse: Warehouse | None = None
+) -> DataFrame:
+    return _stored_mart(spark, MART_MARKET_OVERVIEW, _market_overview(spark, tables_dir, as_of, run_ts), warehouse)
 
 
 def dash_kpis(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return marts.dash_kpis(mart_market_overview(spark, tables_dir, as_of))
+    return marts.dash_kpis(_market_overview(spark, tables_dir, as_of))
 
 
 def dash_top_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.dash_top_bar(mart_top_coins(spark, tables_dir)).select(
+    return marts.dash_top_bar(_top_coins(spark, tables_dir)).select(
         F.col("rank").cast("int"), "coin_id", "name", "market_cap"
     )
 
@@ -446,7 +465,7 @@ def dash_trend_range(spark: SparkSession, tables_dir: str, start=SHOWN_START, en
 
 
 def dash_details(spark: SparkSession, tables_dir: str, selection=()) -> DataFrame:
-    return marts.dash_details(mart_portfolio(spark, tables_dir), selection)
+    return marts.dash_details(_portfolio(spark, tables_dir), selection)
 
 
 # ------------------------------------------------------ warehouse and jobs
@@ -517,14 +536,14 @@ def replace_history_day_slice(spark: SparkSession, tables_dir: str, day=AS_OF) -
 def overwrite_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill the top-coins mart with other rows first, then overwrite it with mart_top_coins."""
     warehouse = _warehouse(spark, "overwrite-mart")
-    earlier = mart_portfolio(spark, tables_dir).select(
+    earlier = _portfolio(spark, tables_dir).select(
         *[
             F.col(c) if c in PORTFOLIO_COLUMNS else F.lit(None).cast(CLEANED_MARKET[c].dataType).alias(c)
             for c in names(CLEANED_MARKET)
         ]
     )
     warehouse.overwrite_mart(MART_TOP_COINS, earlier)
-    warehouse.overwrite_mart(MART_TOP_COINS, mart_top_coins(spark, tables_dir))
+    warehouse.overwrite_mart(MART_TOP_COINS, _top_coins(spark, tables_dir))
     return warehouse.read(MART_TOP_COINS)
 
 

@@ -5,9 +5,10 @@ fetched_at, landed_at, body)``.  Snapshot bodies (endpoint ``markets``) are
 JSON arrays of coin objects; history bodies (endpoint ``market_chart``) are
 JSON objects whose ``prices`` is a list of ``[epoch_ms, price]`` pairs.
 
-Bodies are decoded with ``from_json`` using string leaves only, so that a
-number sent as text, an exponent or an integer above 2^53 is kept verbatim
-and coerced later by :mod:`quotelake.functions.columns`.  Decoding is a narrow
+Bodies are parsed once, to variants, which keep the JSON type of every value and
+all digits of a number; :mod:`quotelake.functions.columns` coerces them later.  A
+body that isn't one complete JSON value, or repeats a key within an object,
+counts as malformed.  Decoding is a narrow
 transformation: it runs where the rows are and needs no shuffle.  A response
 can land more than once; copies share ``response_id`` and are removed only
 where a report counts each response once, and always after the body has been
@@ -22,11 +23,9 @@ from pyspark.sql import functions as F
 from ..functions.columns import LEADING_INTEGER, load_time, on_utc_day, to_double_or_zero
 from ..schemas import ENVELOPE, HISTORY_ENDPOINT, HTTP_OK, MARKETS_ENDPOINT, SNAPSHOT_FIELDS
 
-# Every used snapshot field is read as text; coercion happens afterwards.
-ELEMENT_SCHEMA = "struct<" + ",".join(f"`{name}`:string" for name in SNAPSHOT_FIELDS) + ">"
-SNAPSHOT_SCHEMA = "array<string>"
-HISTORY_SCHEMA = "struct<prices:array<string>>"
-PAIR_SCHEMA = "array<string>"
+# The keys and values of a JSON object; null for any other value.
+OBJECT_TYPE = "map<string,variant>"
+ARRAY_TYPE = "array<variant>"
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -34,45 +33,34 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def spread_narrow_scan(landed: DataFrame) -> DataFrame:
-    """Spread landed responses over every core when the scan yields fewer tasks than cores.
-
-    Decoding bodies is the costly part of a load.  A large landing zone is
-    read in many splits and is left as it is (no shuffle of bodies); a small
-    one, such as a single file, would otherwise be parsed by one task.
-    """
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() < cores:
-        return landed.repartition(cores)
-    return landed
-
-
 def fetched_on(landed: DataFrame, day) -> DataFrame:
     """Responses fetched on a UTC day (a range filter the scan can push down)."""
     return landed.where(on_utc_day("fetched_at", day))
 
 
 def with_decoded_body(landed: DataFrame) -> DataFrame:
-    """Add ``elements`` (snapshot array items as JSON text) and ``prices`` (history pairs as JSON text).
+    """Add ``elements`` (snapshot array items) and ``prices`` (history pairs), both arrays of variants.
 
     ``elements`` is null unless the body is a complete JSON array of a
     ``markets`` response; ``prices`` is null unless the body is a complete JSON
     object of a ``market_chart`` response holding a ``prices`` array.
     ``is_object`` tells whether a history body is a complete JSON object.
-    Each body is parsed once for its own endpoint only.
+    The body is parsed as the first item of an array that ends with a marker,
+    so text behind its value is noticed.  Filtering on the new columns would
+    parse each body again; callers filter after exploding or aggregating.
     """
     is_markets = F.col("endpoint") == MARKETS_ENDPOINT
     is_history = F.col("endpoint") == HISTORY_ENDPOINT
-    decoded = landed.select(
-        "*",
-        F.when(is_markets, F.from_json("body", SNAPSHOT_SCHEMA)).alias("elements"),
-        F.when(is_history, F.json_object_keys("body").isNotNull()).alias("is_object"),
-        F.when(is_history, F.from_json("body", HISTORY_SCHEMA)).alias("_history"),
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
+    parsed = landed.select("*", F.when(is_markets | is_history, wrapped).alias("_parsed"))
+    ended = F.try_variant_get("_parsed", "$[1]", "string").eqNullSafe("end")
+    complete = ended & F.try_variant_get("_parsed", "$[2]", "variant").isNull()
+    return parsed.select(
+        *landed.columns,
+        F.when(is_markets & complete, F.try_variant_get("_parsed", "$[0]", ARRAY_TYPE)).alias("elements"),
+        F.when(is_history, complete & F.try_variant_get("_parsed", "$[0]", OBJECT_TYPE).isNotNull()).alias("is_object"),
+        F.when(is_history & complete, F.try_variant_get("_parsed", "$[0].prices", ARRAY_TYPE)).alias("prices"),
     )
-    return decoded.select(
-        *[c for c in decoded.columns if c != "_history"],
-        F.when(F.col("is_object"), F.col("_history.prices")).alias("prices"),
-    ).drop("_history")
 
 
 def rejection_reason() -> Column:
@@ -96,28 +84,17 @@ def classify(landed: DataFrame) -> DataFrame:
     return with_decoded_body(landed).withColumn("reason", rejection_reason())
 
 
-def is_accepted_snapshot() -> Column:
-    return (F.col("endpoint") == MARKETS_ENDPOINT) & (F.col("status") == HTTP_OK) & F.col("elements").isNotNull()
-
-
-def accepted_snapshots(decoded: DataFrame) -> DataFrame:
-    return decoded.where(is_accepted_snapshot())
-
-
-def accepted_histories(decoded: DataFrame) -> DataFrame:
-    return decoded.where(
-        (F.col("endpoint") == HISTORY_ENDPOINT)
-        & (F.col("status") == HTTP_OK)
-        & F.col("prices").isNotNull()
-    )
+def fetched_histories(decoded: DataFrame) -> DataFrame:
+    """Histories fetched without error; those whose ``prices`` is null are not accepted."""
+    return decoded.where((F.col("endpoint") == HISTORY_ENDPOINT) & (F.col("status") == HTTP_OK))
 
 
 def snapshot_elements(decoded: DataFrame, with_responses: bool = False) -> DataFrame:
     """One row per array element of each accepted snapshot landing.
 
     Columns: response_id, fetched_at, loaded_at, position (0-based int),
-    element (the element's JSON text), is_object, and the twelve used fields
-    as text (all null when the element is not an object).
+    present (the used fields that it holds, in the fixed order), and the twelve
+    used fields as text (all null when the element is not an object).
 
     With ``with_responses`` every decoded response is kept, so one pass over
     the bodies serves both response-level and element-level reports: any
@@ -125,73 +102,61 @@ def snapshot_elements(decoded: DataFrame, with_responses: bool = False) -> DataF
     row with a null position, and endpoint, coin_id and the response's
     ``reason`` (as ``response_reason``) are carried along.
     """
+    response = ["response_id", "fetched_at", load_time("fetched_at").alias("loaded_at")]
     if with_responses:
-        exploded = decoded.select(
-            "response_id",
-            "fetched_at",
-            load_time("fetched_at").alias("loaded_at"),
-            "endpoint",
-            F.col("coin_id").cast("string").alias("coin_id"),
-            F.col("reason").alias("response_reason"),
-            F.posexplode_outer(F.when(is_accepted_snapshot(), F.col("elements"))).alias("position", "element"),
-        )
+        response += ["endpoint", F.col("coin_id").cast("string").alias("coin_id"), F.col("reason").alias("response_reason")]
     else:
-        exploded = accepted_snapshots(decoded).select(
-            "response_id",
-            "fetched_at",
-            load_time("fetched_at").alias("loaded_at"),
-            F.posexplode("elements").alias("position", "element"),
-        )
+        decoded = decoded.where((F.col("endpoint") == MARKETS_ENDPOINT) & (F.col("status") == HTTP_OK))
+    items = F.when(F.col("status") == HTTP_OK, F.col("elements"))
+    exploded = decoded.select(*response, F.posexplode_outer(items).alias("position", "element"))
     carried = [c for c in ("endpoint", "coin_id", "response_reason") if c in exploded.columns]
-    parsed = exploded.select(
-        "*",
-        F.col("element").startswith("{").alias("is_object"),
-        F.from_json("element", ELEMENT_SCHEMA).alias("_fields"),
-    )
-    return parsed.select(
+    elements = exploded.select(
         "response_id",
         "fetched_at",
         "loaded_at",
         "position",
-        "element",
-        "is_object",
-        *[F.when(F.col("is_object"), F.col(f"_fields.`{name}`")).alias(name) for name in SNAPSHOT_FIELDS],
+        present_fields(F.map_keys(F.try_variant_get("element", "$", OBJECT_TYPE))).alias("present"),
+        *[F.try_variant_get("element", f"$.{name}", "string").alias(name) for name in SNAPSHOT_FIELDS],
         *carried,
     )
+    return elements if with_responses else elements.where(F.col("position").isNotNull())
 
 
-def present_fields(element: Column) -> Column:
-    """The used snapshot fields that appear as keys of an element, in the fixed order."""
-    keys = F.coalesce(F.json_object_keys(element), F.array().cast("array<string>"))
+def present_fields(keys: Column) -> Column:
+    """The used snapshot fields among the keys of an object, in the fixed order; none when ``keys`` is null."""
+    keys = F.coalesce(keys, F.array().cast("array<string>"))
     return F.filter(F.array(*[F.lit(n) for n in SNAPSHOT_FIELDS]), lambda name: F.array_contains(keys, name))
 
 
-def history_pairs(decoded: DataFrame, keep_unreadable: bool = False) -> DataFrame:
-    """One row per element of ``prices`` of each accepted history landing.
+def pair_time(pair: Column) -> Column:
+    """The epoch milliseconds that lead a price pair; null unless it is an array that starts with an integer."""
+    text = F.regexp_extract(F.to_json(pair), LEADING_INTEGER, 1)
+    return F.when(text != "", text.try_cast("bigint"))
+
+
+def history_pairs(decoded: DataFrame) -> DataFrame:
+    """One row per readable element of ``prices`` of each accepted history landing.
 
     Columns: response_id, coin_id, fetched_at, loaded_at, position (int),
     ts_ms (bigint) and price (double, 0.0 when missing or unreadable).  Pairs
-    whose first item is absent or not an integer are dropped unless
-    ``keep_unreadable`` is set, in which case their ts_ms is null.
+    whose first item is absent or not an integer are dropped.
     """
-    exploded = accepted_histories(decoded).select(
+    exploded = fetched_histories(decoded).select(
         "response_id",
         F.col("coin_id").cast("string").alias("coin_id"),
         "fetched_at",
         load_time("fetched_at").alias("loaded_at"),
-        F.posexplode("prices").alias("position", "pair"),
+        F.posexplode_outer("prices").alias("position", "pair"),
     )
-    ts_text = F.regexp_extract(F.col("pair"), LEADING_INTEGER, 1)
-    pairs = exploded.select(
+    return exploded.select(
         "response_id",
         "coin_id",
         "fetched_at",
         "loaded_at",
         "position",
-        F.when(ts_text != "", ts_text.try_cast("bigint")).alias("ts_ms"),
-        to_double_or_zero(F.get(F.from_json("pair", PAIR_SCHEMA), 1)).alias("price"),
-    )
-    return pairs if keep_unreadable else pairs.where(F.col("ts_ms").isNotNull())
+        pair_time(F.col("pair")).alias("ts_ms"),
+        to_double_or_zero(F.try_variant_get("pair", "$[1]", "string")).alias("price"),
+    ).where(F.col("ts_ms").isNotNull())
 
 
 def once_per_response(df: DataFrame, *key: str) -> DataFrame:

@@ -19,12 +19,14 @@ watermark.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date
 from ..plans.jobs import load_raw, promote_fetch_days, refresh_marts
-from ..plans.warehouse import Warehouse
+from ..plans.warehouse import CLEANED_MARKET_TABLE, Warehouse
 from ..schemas import ENVELOPE
 
 
@@ -51,15 +53,19 @@ def refresh_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None
     """One micro-batch through the daily job: raw appends, then its fetch days and the marts.
 
     A batch holding only one feed is loaded as it is.  The fetch days met are
-    collected (one row per UTC day in the batch) and rebuilt together.
+    collected (one row per UTC day in the batch) and rebuilt together.  The
+    marts show the newest cleaned day, so a batch of late files never takes
+    them back to an older one.
     """
     load_batch_to_raw(warehouse, batch, batch_id)
-    per_day = batch.groupBy(utc_date("fetched_at").alias("day")).agg(F.max("fetched_at").alias("last")).collect()
-    if not per_day:
+    days = [r["day"] for r in batch.select(utc_date("fetched_at").alias("day")).distinct().collect()]
+    if not days:
         return
-    promote_fetch_days(warehouse, [r["day"] for r in per_day])
-    latest = max(per_day, key=lambda r: r["last"])
-    refresh_marts(warehouse, latest["day"], latest["last"].replace(microsecond=0))
+    promote_fetch_days(warehouse, days)
+    quotes = warehouse.read(CLEANED_MARKET_TABLE)
+    newest = quotes.agg(F.max(F.struct("price_date", F.unix_seconds("loaded_at").alias("loaded")))).first()[0]
+    if newest is not None:
+        refresh_marts(warehouse, newest["price_date"], dt.datetime.fromtimestamp(newest["loaded"], dt.timezone.utc))
 
 
 def _run(

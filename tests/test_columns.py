@@ -28,10 +28,10 @@ def test_to_double_or_zero(spark):
 def test_to_long_or_zero(spark):
     values = [
         "12.9", "-12.9", "9007199254740993", "1.5e12", "1e30", "NaN", None, "abc",
-        "9223372036854775807", "9223372036854775808", "-0.5", "",
+        "9223372036854775807", "9223372036854775808", "-0.5", "", "12.9999999999999999999", "12345678901234567.5", ".5",
     ]
     got = _apply(spark, values, C.to_long_or_zero)
-    assert got == [12, -12, 9007199254740993, 1500000000000, 0, 0, 0, 0, 9223372036854775807, 0, 0, 0]
+    assert got == [12, -12, 9007199254740993, 1500000000000, 0, 0, 0, 0, 9223372036854775807, 0, 0, 0, 12, 12345678901234567, 0]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/New_York"])
@@ -41,6 +41,14 @@ def test_parse_timestamp_or_now_ignores_session_zone(spark, zone):
         ("2024-01-30T01:30:00+03:00", dt.datetime(2024, 1, 29, 22, 30, 0)),
         ("2026-10-31T10:00:00.999Z", dt.datetime(2026, 10, 31, 10, 0, 0)),
         ("2026-10-31T10:00:00", dt.datetime(2026, 10, 31, 10, 0, 0)),
+        ("2026-10-31T10:00Z", dt.datetime(2026, 10, 31, 10, 0, 0)),
+        ("2026-10-31T10:00+0200", dt.datetime(2026, 10, 31, 8, 0, 0)),
+        ("2026-10-31 10:00", dt.datetime(2026, 10, 31, 10, 0, 0)),
+        ("2026", load),
+        ("20240", load),
+        ("2026-10-31", load),
+        ("2026-10-31T10:00:00 Europe/Paris", load),
+        ("2026-10-31T25:00:00Z", load),
         ("junk", load),
         (None, load),
     ]

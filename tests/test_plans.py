@@ -41,7 +41,7 @@ def test_no_python_in_plan(spark, small_dir, name):
 
 
 def test_run_day_filter_reaches_the_scan(spark, small_dir):
-    text = plan(q.mart_market_overview(spark, small_dir))
+    text = plan(q.dash_kpis(spark, small_dir))
     assert "PushedFilters: [IsNotNull(last_updated), GreaterThanOrEqual(last_updated" in text
 
 
@@ -52,7 +52,7 @@ def test_day_totals_read_only_their_columns(spark, small_dir):
 
 
 def test_top_coins_is_a_top_k(spark, small_dir):
-    assert "TakeOrderedAndProject" in plan(q.mart_top_coins(spark, small_dir))
+    assert "TakeOrderedAndProject" in plan(q.dash_top_bar(spark, small_dir))
 
 
 def test_coin_filter_reaches_the_scan(spark, small_dir):
@@ -98,3 +98,15 @@ def test_daily_rank_numbers_rows_per_partition_and_day(spark, small_dir):
     text = plan(q.daily_cap_rank(spark, small_dir))
     assert "BroadcastHashJoin" in text
     assert re.search(r"row_number\(\) windowspecdefinition\(_part#\d+, price_date#\d+", text)
+
+
+@pytest.mark.parametrize("name", ["normalize_market", "normalize_history"])
+def test_each_body_is_parsed_once(spark, small_dir, name):
+    physical = getattr(q, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"concat\(\[, body", physical)) == 1
+
+
+def test_no_element_text_is_shuffled(spark, small_dir):
+    text = plan(q.select_known_columns(spark, small_dir))
+    exchanged = re.findall(r"\) Exchange\nInput [^\n]*", text)
+    assert exchanged and not any("element" in line for line in exchanged)

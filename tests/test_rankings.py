@@ -23,12 +23,10 @@ def _plain_order(df):
 
 
 @pytest.mark.parametrize("page", [1, 2, 3, 4, 5])
-def test_top_k_and_distributed_pages_agree_with_a_plain_sort(coins, page):
+def test_pages_agree_with_a_plain_sort(coins, page):
     want = [(rank, coin) for rank, coin in _plain_order(coins) if (page - 1) * 7 < rank <= page * 7]
-    top_k = series.page_by_cap(coins, per_page=7, page=page)
-    spread = series.page_by_cap(coins, per_page=7, page=page, top_k_rows=0)
-    for frame in (top_k, spread):
-        assert sorted((r["rank"], r["coin_id"]) for r in frame.collect()) == want
+    found = series.page_by_cap(coins, per_page=7, page=page)
+    assert sorted((r["rank"], r["coin_id"]) for r in found.collect()) == want
     if page == 5:
         assert want == []
 
