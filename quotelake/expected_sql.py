@@ -352,7 +352,60 @@ SELECT fetch_date, coalesce(snapshots, 0) AS snapshots, coalesce(histories, 0) A
 FROM calendar LEFT JOIN per_day USING (fetch_date)"""
 
 # Query name -> statement, for every query SQL states.
+DAILY_CANDLES_SQL = """
+SELECT id AS coin_id, CAST(last_updated AT TIME ZONE 'UTC' AS DATE) AS date,
+       first(current_price ORDER BY last_updated, loaded_at, src_pos) AS open, max(current_price) AS high,
+       min(current_price) AS low, last(current_price ORDER BY last_updated, loaded_at, src_pos) AS close, count(*) AS quotes
+FROM (SELECT DISTINCT id, last_updated, loaded_at, src_pos, current_price FROM market_quotes)
+WHERE current_price > 0 AND isfinite(current_price)
+GROUP BY ALL"""
+
+MAX_DRAWDOWN_SQL = _with(_CLEANED_HISTORY) + """,
+usable AS (SELECT * FROM cleaned_history WHERE price > 0 AND isfinite(price)),
+falls AS (
+  SELECT h.coin_id, h.date, h.price, max(e.price) AS peak, h.price / max(e.price) - 1 AS fall
+  FROM usable h JOIN usable e ON e.coin_id IS NOT DISTINCT FROM h.coin_id AND e.date <= h.date
+  GROUP BY h.coin_id, h.date, h.price),
+troughs AS (SELECT * FROM falls QUALIFY row_number() OVER (PARTITION BY coin_id ORDER BY fall, date) = 1)
+SELECT coin_id, fall,
+       (SELECT max(date) FROM usable u WHERE u.coin_id IS NOT DISTINCT FROM t.coin_id AND u.date <= t.date AND u.price = t.peak),
+       peak, date, price,
+       (SELECT min(date) FROM usable u WHERE u.coin_id IS NOT DISTINCT FROM t.coin_id AND u.date > t.date AND u.price >= t.peak)
+FROM troughs t"""
+
+PRICE_REVISIONS_SQL = """
+WITH versions AS (
+  SELECT coin_id, date, loaded_at, arg_max(price, src_pos) AS price FROM price_points GROUP BY ALL),
+steps AS (
+  SELECT coin_id, date, loaded_at, lag(price) OVER (PARTITION BY coin_id, date ORDER BY loaded_at) AS old_price, price AS new_price
+  FROM versions)
+SELECT *, CASE WHEN old_price <> 0 THEN new_price / old_price - 1 END FROM steps WHERE old_price <> new_price"""
+
+SUSPECT_MARKET_CAPS_SQL = _with(_CLEANED_MARKET) + """,
+usable AS (SELECT * FROM cleaned_market WHERE price_usd > 0 AND isfinite(price_usd)),
+supplies AS (SELECT coin_id, median(market_cap / price_usd) AS supply FROM usable WHERE market_cap > 0 GROUP BY coin_id)
+SELECT coin_id, price_date, price_usd, market_cap, price_usd * supply AS expected_cap
+FROM usable JOIN supplies USING (coin_id)
+WHERE market_cap > 2 * price_usd * supply OR market_cap < price_usd * supply / 2"""
+
+BITCOIN_CORRELATION_SQL = _with(_CLEANED_MARKET) + """,
+usable AS (
+  SELECT coin_id, price_date, price_usd FROM cleaned_market
+  WHERE price_usd > 0 AND isfinite(price_usd) AND price_date BETWEEN DATE '2026-10-01' AND DATE '2026-10-31'),
+steps AS (
+  SELECT a.coin_id, a.price_date, a.price_usd / b.price_usd - 1 AS r
+  FROM usable a JOIN usable b ON a.coin_id = b.coin_id AND a.price_date = b.price_date + 1)
+SELECT s.coin_id, count(*), CASE WHEN min(s.r) < max(s.r) AND min(m.r) < max(m.r) THEN corr(s.r, m.r) END,
+       CASE WHEN min(m.r) < max(m.r) THEN covar_pop(s.r, m.r) / var_pop(m.r) END
+FROM steps s JOIN steps m ON m.coin_id = 'bitcoin' AND m.price_date = s.price_date
+WHERE s.coin_id <> 'bitcoin' GROUP BY s.coin_id HAVING count(*) >= 2"""
+
 EXPECTED_SQL = {
+    "bitcoin_correlation": BITCOIN_CORRELATION_SQL,
+    "daily_candles": DAILY_CANDLES_SQL,
+    "max_drawdown": MAX_DRAWDOWN_SQL,
+    "price_revisions": PRICE_REVISIONS_SQL,
+    "suspect_market_caps": SUSPECT_MARKET_CAPS_SQL,
     "daily_returns": DAILY_RETURNS_SQL,
     "dedup_market": DEDUP_MARKET_SQL,
     "dedup_history": DEDUP_HISTORY_SQL,

@@ -14,13 +14,17 @@ data: a run-day filter becomes a ``last_updated`` range, a coin filter an
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.columns import (
+    as_date,
     date_literal,
+    day_end,
+    day_start,
     epoch_ms_to_date as epoch_ms_to_date_column,
     fill_null_timestamps as fill_null_timestamp_columns,
     load_time,
@@ -30,7 +34,7 @@ from .functions.columns import (
     to_long_or_zero as to_long_column,
     utc_date,
 )
-from .operators import feed_health, marts, normalize, series
+from .operators import feed_health, marts, normalize, risk, series
 from .plans import jobs
 from .plans.warehouse import (
     CLEANED_HISTORY_TABLE,
@@ -398,6 +402,30 @@ def cap_dominance(spark: SparkSession, tables_dir: str) -> DataFrame:
 _SHARE_COLUMNS = ("coin_id", "price_date", "market_cap")
 
 
+def daily_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.daily_candles(market_quotes(spark, tables_dir))
+
+
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.max_drawdown(_cleaned_history(spark, tables_dir))
+
+
+def price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.price_revisions(price_points(spark, tables_dir))
+
+
+def suspect_market_caps(spark: SparkSession, tables_dir: str, factor: float = 2.0) -> DataFrame:
+    columns = ("coin_id", "price_date", "price_usd", "market_cap")
+    return risk.suspect_market_caps(series.cleaned_market_rows(market_quotes(spark, tables_dir), columns), factor)
+
+
+def bitcoin_correlation(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Over the ``days`` before the run day and that day itself; the range reaches the scan."""
+    first = as_date(as_of) - dt.timedelta(days=days)
+    quotes = market_quotes(spark, tables_dir).where((F.col("last_updated") >= day_start(first)) & (F.col("last_updated") < day_end(as_of)))
+    return risk.bitcoin_correlation(series.cleaned_market_rows(quotes, ("coin_id", "price_date", "price_usd")))
+
+
 def _top_coins(spark, tables_dir) -> DataFrame:
     return marts.mart_top_coins(series.clean_market(market_quotes(spark, tables_dir)))
 

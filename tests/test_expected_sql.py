@@ -17,7 +17,7 @@ TABLES = ("landed_responses", "market_quotes", "price_points")
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return "nan" if math.isnan(v) else float(f"{v:.8g}") + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
