@@ -93,13 +93,17 @@ def candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
         posted.groupBy("value")
         .agg(F.count("*").alias("members"), F.array_distinct(F.array(*masked)).alias("pivots"))
         .where("members > 1")
-        .select("value", F.explode("pivots").alias("pivot"))
+        .select("value", "pivots", F.explode("pivots").alias("pivot"))
     )
+    # different sets with more than half of their union in common share two shingles at least
+    least = 2 if threshold > 0.5 else 1
     met = (
         posted.join(pivots, "value")
-        .where("id <> pivot")
-        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-        .distinct()
+        .where("pivot < id or (pivot > id and not array_contains(pivots, id))")
+        .groupBy(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        .agg(F.count("*").alias("overlap"))
+        .where(F.col("overlap") >= least)
+        .select("a", "b")
     )
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), "both"))
