@@ -22,10 +22,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.llm.rows import map_texts
+from quotelake.llm.rows import map_texts, slices
 from quotelake.llm.text import BLOCK, mix, range_hashes, utf8
 
 _SAME = bytes(range(256))
@@ -33,7 +34,7 @@ _LETTER, _NUMBER, _SPACE = 1, 2, 3
 #: Endings that follow an apostrophe as one pre-token.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Merged pre-tokens remembered in one generation; two generations are held.
-_REMEMBERED = 300_000
+_REMEMBERED = 100_000
 #: Displacements of the perfect hash that are tried at once.
 _SEEDS = 64
 
@@ -264,7 +265,7 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
     coder = _shared(encoded.sparkSession, path)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1, pc.list_value_length):
             yield pa.RecordBatch.from_arrays([*batch.columns, coder.value.decode(batch.column(1))], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, decoded binary")

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], at: int) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about SLICE_BYTES of text in column ``at``, one text at least."""
+def slices(batches: Iterator[pa.RecordBatch], at: int, measure: Callable = pc.binary_length) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about SLICE_BYTES in column ``at`` by ``measure``, one row at least."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column(at)).fill_null(0).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(measure(batch.column(at)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         row = 0
         while row < len(ends):
             to = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + SLICE_BYTES, "right")))
