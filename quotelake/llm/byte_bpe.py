@@ -34,7 +34,7 @@ _LETTER, _NUMBER, _SPACE = 1, 2, 3
 #: Endings that follow an apostrophe as one pre-token.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Merged pre-tokens remembered in one generation; two generations are held.
-_REMEMBERED = 100_000
+_REMEMBERED = 30_000
 #: Displacements of the perfect hash that are tried at once.
 _SEEDS = 64
 
