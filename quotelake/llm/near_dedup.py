@@ -2,15 +2,17 @@
 
 1. Every document becomes its set of word shingles, hashed by one function.
    Documents with equal sets form a class, named by its smallest ``doc_id``.
-2. The smallest hashes of a set are its sketch.  Inverted lists of the first
-   retained values bring together classes that overlap.  In each list all
-   members meet the same few pivots, so a list of a million costs a few
-   million rows, not their square.
+2. The smallest hashes of a set are its sketch.  Inverted lists of neighbouring
+   retained values bring together classes that overlap: one value alone may
+   be a phrase of countless unrelated texts, two neighbours rarely are.  In each
+   list all members meet the same few pivots, so a list of a million costs a
+   few million rows, not their square.
 3. The union sketch of two classes estimates their similarity and drops pairs
    that are far apart.  What remains splits the classes into families.
 4. The full sets of each family are compared exactly, which gives the links.
-   A family larger than :data:`FAMILY_TEXTS` is compared in parts that all
-   hold the same pivots.
+   A family larger than :data:`FAMILY_TEXTS` is first compared in parts that
+   all hold the same pivots.  That joins most of it, and every text outside the
+   largest group then meets the whole family, in blocks, so no link is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
@@ -28,8 +30,8 @@ from quotelake.llm.text import hashed_words, mix
 from quotelake.plans.checkpoints import broadcast_if_small, shared_checkpoint_dir
 
 SKETCH = 64
-#: Retained values of a sketch that are posted to inverted lists; a pair at similarity s shares none with probability (1 - s) ** LISTED.
-LISTED = 12
+#: Retained values of a sketch that are posted to inverted lists; of pairs at similarity 0.8 about two in a million share no two neighbours.
+LISTED = 20
 #: Bit masks that give each inverted list its pivots: the members whose masked ids are smallest.
 PIVOT_MASKS = (0, 0x5555_5555_5555, 0x3333_3333_3333, 0x7FFF_FFFF_FFFF)
 #: How far below the threshold an estimated similarity may lie: over four standard errors of a 64-value sketch.
@@ -87,7 +89,10 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 
 def candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``(a, b)`` of classes whose estimated similarity comes near the threshold."""
-    posted = classes.select("id", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
+    # similar sets have long runs of common values; below two thirds they may have none, and single values are posted
+    first, key = (2, "xxhash64(sketch[i], value)") if threshold > 2 / 3 else (1, "value")
+    keys = F.expr(f"transform(slice(sketch, {first}, {LISTED}), (value, i) -> {key})")
+    posted = classes.select("id", F.explode(keys).alias("value"))
     masked = [F.min(F.col("id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in PIVOT_MASKS]
     pivots = (
         posted.groupBy("value")
@@ -95,15 +100,11 @@ def candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
         .where("members > 1")
         .select("value", "pivots", F.explode("pivots").alias("pivot"))
     )
-    # different sets with more than half of their union in common share two shingles at least
-    least = 2 if threshold > 0.5 else 1
     met = (
         posted.join(pivots, "value")
         .where("pivot < id or (pivot > id and not array_contains(pivots, id))")
-        .groupBy(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-        .agg(F.count("*").alias("overlap"))
-        .where(F.col("overlap") >= least)
-        .select("a", "b")
+        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        .distinct()
     )
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), "both"))
@@ -146,28 +147,61 @@ def linked_groups(sets: list[np.ndarray], percent: int, ids: np.ndarray) -> np.n
     return group
 
 
-def confirmed_components(docs: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(id, component)`` of the classes that exact links join within ``families (id, component, n_shingles)``."""
+def exact_links(docs: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join the texts of each part of ``placed (id, family, part)``; a lone text is linked to itself."""
 
     def confirm(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("id").combine_chunks()
         ids = table.column("id").to_numpy()
         group = linked_groups(shingle_sets(table.column("text").chunk(0), size), percent, ids)
-        return pa.table({"a": ids, "b": ids[group], "parts": table.column("parts")})
-
-    sized = families.groupBy("component").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("words"))
-    parts = F.ceil(F.greatest(F.col("members") / FAMILY_TEXTS, F.col("words") / FAMILY_WORDS)).cast("int")
-    pivot = F.expr(f"pmod(xxhash64(id, 1), greatest(1, members div {FAMILY_TEXTS // 64})) = 0 and parts > 1")
-    own = F.array(F.expr("cast(pmod(xxhash64(id), parts) as int)"))
-    placed = (
-        families.join(sized, "component")
-        .withColumn("parts", parts)
-        .select("id", "component", "parts", F.explode(F.when(pivot, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)).alias("part"))
-    )
+        return pa.table({"a": ids, "b": ids[group], "family": table.column("family")})
+
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    links = texts.join(broadcast_if_small(placed), "id").groupBy("component", "part").applyInArrow(confirm, "a long, b long, parts int").checkpoint()
-    whole = links.where("parts = 1").select(F.col("a").alias("id"), F.col("b").alias("component")).distinct()
-    return whole.union(connected_components(links.where("parts > 1")))
+    return texts.join(broadcast_if_small(placed), "id").groupBy("family", "part").applyInArrow(confirm, "a long, b long, family long").checkpoint()
+
+
+def _parts(members: str, words: str, share: int = 1) -> Column:
+    """Into how many parts texts go so that each holds one ``share``-th of what a task compares."""
+    return F.ceil(F.greatest(F.col(members) * share / FAMILY_TEXTS, F.col(words) * share / FAMILY_WORDS)).cast("int")
+
+
+def _part(parts: str) -> Column:
+    return F.expr(f"cast(pmod(xxhash64(id), {parts}) as int)")
+
+
+def _each(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)
+
+
+def confirmed_components(docs: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(id, component)`` of the classes that exact links join within ``families (id, family, n_shingles)``."""
+    sized = families.groupBy("family").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("words"))
+    members = families.join(sized.withColumn("parts", _parts("members", "words")), "family").checkpoint()
+    whole = exact_links(docs, members.where("parts = 1").select("id", "family", F.lit(0).alias("part")), size, percent)
+
+    large = members.where("parts > 1")
+    pivot = F.expr(f"pmod(xxhash64(id, 1), greatest(1, members div {max(1, FAMILY_TEXTS // 64)})) = 0")
+    placed = large.select("id", "family", F.explode(F.when(pivot, _each("parts")).otherwise(F.array(_part("parts")))).alias("part"))
+    links = exact_links(docs, placed, size, percent)
+    blocks = exact_links(docs, _unjoined_against_all(large, connected_components(links)), size, percent)
+    return whole.select(F.col("a").alias("id"), F.col("b").alias("component")).distinct().union(connected_components(links.union(blocks)))
+
+
+def _unjoined_against_all(large: DataFrame, joined: DataFrame) -> DataFrame:
+    """Placement of large families in which every text outside a family's largest group meets all texts of the family.
+
+    A link that is still missing joins two groups, so one of its ends is outside the largest.
+    """
+    grouped = large.join(joined, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    counted = grouped.groupBy("family", "group").agg(F.count("*").alias("size"))
+    largest = counted.groupBy("family").agg(F.max_by("group", F.struct("size", "group")).alias("largest"))
+    grouped = grouped.join(largest, "family").withColumn("outside", F.col("group") != F.col("largest")).checkpoint()
+    rest = grouped.where("outside").groupBy("family").agg(F.count("*").alias("rest"), F.sum("n_shingles").alias("rest_words"))
+    rest = rest.select("family", _parts("rest", "rest_words", 2).alias("blocks"))
+    halves = grouped.join(rest, "family").withColumn("halves", _parts("members", "words", 2))
+    against = halves.select("id", "family", F.explode(_each("blocks")).alias("block"), _part("halves").alias("half"))
+    outside = halves.where("outside").select("id", "family", _part("blocks").alias("block"), F.explode(_each("halves")).alias("half"))
+    return against.union(outside).distinct().select("id", "family", F.struct("block", "half").alias("part"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -188,7 +222,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
         .checkpoint()
     )
-    families = connected_components(candidate_pairs(classes, percent / 100))
+    families = connected_components(candidate_pairs(classes, percent / 100)).withColumnRenamed("component", "family")
     families = families.join(classes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id")
     linked = confirmed_components(docs, families, shingle_words, percent)
     copied = classes.where("copies > 1").select("set_key", F.col("id").alias("class_id"))
