@@ -271,5 +271,16 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, decoded binary")
 
 
+def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """:func:`encode_documents` with the bytes that the ids decode to as ``decoded``, in one pass over the texts."""
+    coder = _shared(docs.sparkSession, path)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = coder.value.encode(texts)
+        return [ids, coder.value.decode(ids)]
+
+    return map_texts(docs, "ids array<int>, decoded binary", both)
+
+
 def _shared(spark: SparkSession, path: str | None):
     return spark.sparkContext.broadcast(load_ranks(path))

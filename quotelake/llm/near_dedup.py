@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
+from quotelake.llm.rows import slices
 from quotelake.llm.text import hashed_words, mix
 from quotelake.plans.checkpoints import broadcast_if_small, shared_checkpoint_dir
 
@@ -67,7 +68,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id, n_shingles, set_key, sketch`` per row; the key is null without words or without an id."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             sets = shingle_sets(batch.column(1), size)
             named = batch.column(0).is_valid().to_pylist()
             yield pa.RecordBatch.from_arrays(

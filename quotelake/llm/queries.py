@@ -68,7 +68,7 @@ def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    coded = byte_bpe.decode_documents(byte_bpe.encode_documents(_documents(spark, tables_dir)))
+    coded = byte_bpe.encode_and_decode(_documents(spark, tables_dir))
     ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
