@@ -1,29 +1 @@
 """Column expressions: coercions, time handling and ratios."""
-
-from .columns import (
-    day_end,
-    day_start,
-    epoch_ms_to_date,
-    fill_null_timestamps,
-    load_time,
-    parse_timestamp_or_now,
-    relative_change,
-    timestamp_literal,
-    to_double_or_zero,
-    to_long_or_zero,
-    utc_date,
-)
-
-__all__ = [
-    "day_end",
-    "day_start",
-    "epoch_ms_to_date",
-    "fill_null_timestamps",
-    "load_time",
-    "parse_timestamp_or_now",
-    "relative_change",
-    "timestamp_literal",
-    "to_double_or_zero",
-    "to_long_or_zero",
-    "utc_date",
-]

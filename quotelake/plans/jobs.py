@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_date, date_literal, utc_date
+from ..functions.columns import as_date, utc_date
 from ..operators.marts import mart_market_overview, mart_portfolio, mart_price_change, mart_top_coins
 from ..operators.normalize import coerced_elements, points_of, quotes_of, refused_objects_of
 from ..operators.series import clean_market, clean_history, dedup_history, dedup_market, keep_newest
@@ -330,7 +330,3 @@ def seed_cleaned(warehouse: Warehouse, market_quotes: DataFrame | None, price_po
         warehouse.write_cleaned(CLEANED_MARKET_TABLE, dedup_market(clean_market(market_quotes)))
     if price_points is not None:
         warehouse.write_cleaned(CLEANED_HISTORY_TABLE, dedup_history(clean_history(price_points)))
-
-
-def cleaned_day(warehouse: Warehouse, as_of) -> DataFrame:
-    return warehouse.read(CLEANED_MARKET_TABLE).where(F.col("price_date") == date_literal(as_of))

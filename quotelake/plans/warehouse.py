@@ -203,6 +203,23 @@ class Warehouse:
         )
         return self.spark.createDataFrame(rows, schema)
 
+    def publish(self) -> None:
+        """Make the tables readable by SQL as ``layer.table``, for instance ``mart.top_coins``.
+
+        They become external tables of the session's catalog over this
+        warehouse's folders.  Call it again after a load, so that the catalog
+        sees new day folders.  A name that the catalog already holds keeps its folder.
+        """
+        for table in ALL_TABLES:
+            layer, _, name = table.folder.partition("/")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.file_schema)
+            layout = f"PARTITIONED BY ({', '.join(table.partition_names)})" if table.partitions else ""
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({columns}) USING parquet {layout} LOCATION '{self.path(table)}'")
+            if table.partitions:
+                self.spark.sql(f"MSCK REPAIR TABLE {layer}.{name} SYNC PARTITIONS")
+            self.spark.catalog.refreshTable(f"{layer}.{name}")
+
     # ---------------------------------------------------------------- read
 
     def read(self, table: TableSpec) -> DataFrame:

@@ -64,6 +64,18 @@ def cleaned_of(quotes):
     }
 
 
+@pytest.fixture(scope="module")
+def stored_points(tables):
+    rows = pq.read_table(os.path.join(tables, "price_points.parquet")).to_pylist()
+    return [(r["date"], r["price"], r["coin_id"], pp.utc_naive(r["loaded_at"]), r["src_pos"]) for r in rows]
+
+
+def cleaned_points(points):
+    """Plain dedup of raw history tuples into cleaned rows keyed by (coin_id, date)."""
+    newest = {(p[2], p[0]): p for p in sorted(points, key=lambda p: p[3:])}
+    return {key: (p[2], p[0], p[1], p[3]) for key, p in newest.items()}
+
+
 def rows(df):
     return sorted((tuple(pp.utc_naive(x) if isinstance(x, dt.datetime) else x for x in r) for r in df.collect()), key=repr)
 
@@ -191,3 +203,43 @@ def test_create_layers_declares_every_table_and_seeds_raw_and_cleaned(spark, tab
     assert got[("cleaned", "market_data")]["partition_columns"] == ["price_date"]
     assert got[("cleaned", "market_data")]["sort_key"] == ["price_date", "coin_id"]
     assert got[("raw", "market_quotes")]["columns"][-2:] == ["loaded_at", "src_pos"]
+
+
+def test_appends_keep_every_stored_and_new_row(spark, tables, landed, stored_quotes, stored_points):
+    assert rows(q.append_raw_market(spark, tables)) == sorted(stored_quotes + pp.normalize_market(landed), key=repr)
+    assert rows(q.append_raw_history(spark, tables)) == sorted(stored_points + pp.normalize_history(landed), key=repr)
+
+
+def test_replaced_day_holds_only_the_new_slice(spark, tables, landed, stored_quotes, stored_points):
+    for query, stored, new in (
+        (q.replace_day_slice, cleaned_of(stored_quotes), cleaned_of(pp.normalize_market(landed))),
+        (q.replace_history_day_slice, cleaned_points(stored_points), cleaned_points(pp.normalize_history(landed))),
+    ):
+        want = [v for k, v in stored.items() if k[1] != AS_OF] + [v for k, v in new.items() if k[1] == AS_OF]
+        assert rows(query(spark, tables)) == sorted(want, key=repr)
+
+
+def test_upsert_cleaned_history_keeps_newest_version(spark, tables, landed, stored_points):
+    merged = cleaned_points(stored_points)
+    for key, row in cleaned_points(pp.normalize_history(landed)).items():
+        if key not in merged or row[3] >= merged[key][3]:
+            merged[key] = row
+    assert rows(q.upsert_cleaned_history(spark, tables)) == sorted(merged.values(), key=repr)
+
+
+def test_refresh_history_day_takes_stored_and_fetched_points(spark, tables, landed, stored_points):
+    todays = [r for r in landed if pp.utc_naive(r["fetched_at"]).date() == AS_OF]
+    want = [v for k, v in cleaned_points(stored_points + pp.normalize_history(todays)).items() if k[1] == AS_OF]
+    assert rows(q.refresh_history_day(spark, tables)) == sorted(want, key=repr)
+
+
+def test_published_tables_answer_sql_after_each_refresh(spark, tables):
+    warehouse = Warehouse.fresh(spark, "published")
+    warehouse.publish()
+    assert spark.sql("SELECT * FROM mart.top_coins").count() == 0
+    jobs.seed_cleaned(warehouse, q.market_quotes(spark, tables), q.price_points(spark, tables))
+    jobs.refresh_marts(warehouse, AS_OF, RUN_TS)
+    warehouse.publish()
+    assert rows(spark.sql("SELECT * FROM mart.top_coins")) == rows(warehouse.read(MARTS["top_coins"])) != []
+    day = spark.sql(f"SELECT count(*) FROM cleaned.market_data WHERE price_date = DATE'{AS_OF}'").first()[0]
+    assert day == warehouse.read_days(CLEANED_MARKET_TABLE, AS_OF, AS_OF).count() > 0
