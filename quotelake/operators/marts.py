@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_literal, relative_change, timestamp_literal
-from ..plans.checkpoints import broadcast_if_small
+from ..plans.checkpoints import broadcast_if_small, shared_checkpoint_dir
 from ..schemas import MARKET_OVERVIEW, PORTFOLIO_COLUMNS, PRICE_CHANGE, WATCHLIST, names
 from .series import (
     by_cap,
@@ -42,6 +42,7 @@ def day_totals(cleaned_day: DataFrame) -> DataFrame:
 def cap_shares(cleaned: DataFrame) -> DataFrame:
     """Each cleaned quote's share of its day's total market cap (market dominance).
 
+    The quotes are checkpointed, so that they are computed once for both uses.
     The day totals are one row per day, reduced map-side before their
     shuffle.  They are joined back to the quotes by day; a day holds every
     coin quoted on it, so shuffling the quotes by day would put a whole day
@@ -51,7 +52,8 @@ def cap_shares(cleaned: DataFrame) -> DataFrame:
     day_market_cap (exact, decimal) and cap_share (null when the day's total
     is zero).
     """
-    quotes = cleaned.select("price_date", "coin_id", "market_cap")
+    shared_checkpoint_dir(cleaned.sparkSession)
+    quotes = cleaned.select("price_date", "coin_id", "market_cap").checkpoint()
     totals = quotes.groupBy("price_date").agg(
         F.coalesce(F.sum(F.col("market_cap").cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)").alias(
             "day_market_cap"

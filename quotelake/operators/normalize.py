@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import epoch_ms_to_date, parse_timestamp_or_now, to_double_or_zero, to_long_or_zero
-from ..schemas import RAW_HISTORY, RAW_MARKET, names
-from ..sources.landed import history_pairs, snapshot_elements
+from ..schemas import HISTORY_ENDPOINT, RAW_HISTORY, RAW_MARKET, names
+from ..sources.landed import RESPONSE_COLUMNS, history_pairs, pair_price, pair_time, snapshot_elements
 
 _TEXT_FIELDS = ("id", "symbol", "name", "image")
 _DOUBLE_FIELDS = ("current_price", "high_24h", "low_24h", "price_change_24h", "price_change_percentage_24h")
@@ -21,11 +21,11 @@ def coerced_elements(decoded: DataFrame, with_responses: bool = False) -> DataFr
     reports can key the rows by response.  ``raw_id`` is the id as received
     (null when absent); ``reason`` is 'missing_id', 'negative_value' or null.
     With ``with_responses`` the rows of :func:`snapshot_elements` for other
-    responses are kept too (null position, null ``reason``), with endpoint,
-    coin_id and response_reason.
+    responses are kept too (null position, null ``reason``), with the columns
+    that they carry along.
     """
     elements = snapshot_elements(decoded, with_responses)
-    carried = [c for c in ("endpoint", "coin_id", "response_reason") if c in elements.columns]
+    carried = [c for c in (*RESPONSE_COLUMNS, "element") if c in elements.columns]
     typed = elements.select(
         "response_id",
         "position",
@@ -63,6 +63,26 @@ def refused_objects_of(elements: DataFrame) -> DataFrame:
     )
 
 
+def typed_items(decoded: DataFrame) -> DataFrame:
+    """Coin objects and price pairs of all responses, from one pass over their bodies.
+
+    Rows are those of :func:`coerced_elements` with responses, plus one row per
+    price pair with its ``ts_ms`` and ``price``.  ``kind`` is 'quote' or 'point' for rows
+    that can be loaded, 'refused' for coin objects that cannot, and null for the rest.
+    """
+    items = coerced_elements(decoded.withColumn("elements", F.coalesce("elements", "prices")), with_responses=True)
+    is_item, is_pair = F.col("position").isNotNull(), F.col("endpoint") == HISTORY_ENDPOINT
+    timed = items.withColumn("ts_ms", F.when(is_pair, pair_time(F.col("element")))).withColumn(
+        "price", F.when(is_pair, pair_price(F.col("element")))
+    )
+    kind = (
+        F.when(is_item & is_pair & epoch_ms_to_date("ts_ms").isNotNull(), F.lit("point"))
+        .when(is_item & ~is_pair & F.col("reason").isNull(), F.lit("quote"))
+        .when(is_item & ~is_pair, F.lit("refused"))
+    )
+    return timed.withColumn("kind", kind).drop("element")
+
+
 def normalize_market(decoded: DataFrame) -> DataFrame:
     """Typed raw quote rows (the raw market table's fourteen columns).
 

@@ -16,16 +16,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, utc_date
 from ..operators.marts import mart_market_overview, mart_portfolio, mart_price_change, mart_top_coins
-from ..operators.normalize import coerced_elements, points_of, quotes_of, refused_objects_of
+from ..operators.normalize import points_of, quotes_of, refused_objects_of, typed_items
 from ..operators.series import clean_market, clean_history, dedup_history, dedup_market, keep_newest
 from ..schemas import HISTORY_ENDPOINT, MARKETS_ENDPOINT, names
-from ..sources.landed import classify, fetched_on, history_pairs, once_per_response
+from ..sources.landed import classify, fetched_on, once_per_response
+from .checkpoints import shared_checkpoint_dir
 from .warehouse import (
     CLEANED_HISTORY_TABLE,
     CLEANED_MARKET_TABLE,
@@ -51,52 +51,35 @@ class NoUsableResponse(RuntimeError):
 
 def rejected_responses(decoded: DataFrame) -> DataFrame:
     """Responses that cannot be loaded, once per response_id, with the reason."""
-    rejected = decoded.where(F.col("reason").isNotNull()).select(
-        "response_id", "endpoint", F.col("coin_id").cast("string").alias("coin_id"), "status", "reason"
-    )
-    return once_per_response(rejected)
+    responses = decoded.select("response_id", "endpoint", F.col("coin_id").cast("string").alias("coin_id"), "status", "reason")
+    return once_per_response(responses).where(F.col("reason").isNotNull())
 
 
-def accepted_feeds(decoded: DataFrame) -> set[str]:
+def accepted_feeds(items: DataFrame) -> set[str]:
     """The endpoints that have at least one accepted response (a two-row aggregate)."""
-    rows = decoded.where(F.col("reason").isNull()).groupBy("endpoint").agg(F.count(F.lit(1))).collect()
+    rows = items.where(F.col("response_reason").isNull()).groupBy("endpoint").agg(F.count(F.lit(1))).collect()
     return {r[0] for r in rows}
 
 
-def load_report(decoded: DataFrame, elements: DataFrame | None = None, pairs: DataFrame | None = None) -> DataFrame:
+def load_report(items: DataFrame) -> DataFrame:
     """One row per response_id: endpoint, status, outcome, rows_loaded and rows_rejected.
 
-    Counts are per landing: copies of a response are collapsed on (response_id,
-    position) before counting, so they are not counted twice.  ``elements``
-    and ``pairs`` may pass in already computed coerced elements and pairs.
+    ``items`` are the rows of :func:`typed_items`.  Counts are per landing: a
+    response's copies are identical, so its totals are divided by the number
+    of its landings, each of which has one row at the first position or none.
     """
-    responses = once_per_response(decoded.select("response_id", "endpoint", "status", "reason"))
-    elements = (coerced_elements(decoded) if elements is None else elements).select("response_id", "position", "reason")
-    market_counts = (
-        once_per_response(elements, "response_id", "position")
-        .groupBy("response_id")
-        .agg(
-            F.count_if(F.col("reason").isNull()).alias("market_loaded"),
-            F.count_if(F.col("reason").isNotNull()).alias("market_rejected"),
-        )
-    )
-    points = (history_pairs(decoded) if pairs is None else pairs).select("response_id", "position")
-    history_counts = (
-        once_per_response(points, "response_id", "position").groupBy("response_id").agg(F.count(F.lit(1)).alias("points"))
+    counted = items.groupBy("response_id", "endpoint", "status", "response_reason").agg(
+        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("landings"),
+        F.count_if(F.col("kind").isin("quote", "point")).alias("loaded"),
+        F.count_if(F.col("kind") == "refused").alias("refused"),
     )
-    joined = responses.join(market_counts, "response_id", "left").join(history_counts, "response_id", "left")
-    loaded = F.col("reason").isNull()
-    return joined.select(
+    return counted.select(
         "response_id",
         "endpoint",
         "status",
-        F.when(loaded, F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"),
-        F.when(loaded & (F.col("endpoint") == MARKETS_ENDPOINT), F.coalesce("market_loaded", F.lit(0)))
-        .when(loaded & (F.col("endpoint") == HISTORY_ENDPOINT), F.coalesce("points", F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-        .alias("rows_loaded"),
-        F.when(loaded, F.coalesce("market_rejected", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_rejected"),
+        F.when(F.col("response_reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"),
+        F.expr("loaded div landings").alias("rows_loaded"),
+        F.expr("refused div landings").alias("rows_rejected"),
     )
 
 
@@ -109,54 +92,34 @@ def load_raw(
 ) -> DataFrame:
     """Split failures, normalise both feeds, append them to raw and quarantine the rejects.
 
-    The decoded responses are persisted once (memory, spilling to disk) so the
-    bodies are parsed a single time for the appends, the quarantine and the
-    report; a lost executor recomputes its blocks from the landed files.
-    With ``require_both_feeds`` the load fails before any write unless both
-    feeds have an accepted response.  With ``replayable`` the load id names
-    the batch and rewriting it replaces the earlier attempt.  Returns the
-    per-response report, staged in the warehouse.
+    Bodies are read and parsed once, into typed items that are checkpointed in the
+    shared folder; the appends, the quarantine and the report read those, also
+    after an executor is lost.  With ``require_both_feeds`` the load fails before
+    any write unless both feeds have an accepted response.  With ``replayable``
+    the load id names the batch and rewriting it replaces the earlier attempt.
+    Returns the per-response report.
     """
     load_id = load_id or new_load_id()
-    decoded = classify(landed).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
-    elements = pairs = None
-    try:
-        if require_both_feeds:
-            missing = {MARKETS_ENDPOINT, HISTORY_ENDPOINT} - accepted_feeds(decoded)
-            if missing:
-                raise NoUsableResponse(f"no accepted response for: {', '.join(sorted(missing))}")
-        elements = coerced_elements(decoded).persist(StorageLevel.MEMORY_AND_DISK)
-        pairs = history_pairs(decoded).persist(StorageLevel.MEMORY_AND_DISK)
-        market_rows, history_rows = quotes_of(elements), points_of(pairs)
-        if replayable:
-            warehouse.rewrite_raw_load(RAW_MARKET_TABLE, market_rows, load_id)
-            warehouse.rewrite_raw_load(RAW_HISTORY_TABLE, history_rows, load_id)
-        else:
-            warehouse.append_raw(RAW_MARKET_TABLE, market_rows, load_id)
-            warehouse.append_raw(RAW_HISTORY_TABLE, history_rows, load_id)
-        warehouse.quarantine(rejected_responses(decoded), refused_objects_of(elements), load_id)
-        report = load_report(decoded, elements, pairs)
-        path = warehouse.stage_path(f"load_report_{load_id}")
-        report.write.mode("overwrite").parquet(path)
-    finally:
-        for frame in (pairs, elements, decoded):
-            if frame is not None:
-                frame.unpersist()
-    staged = warehouse.spark.read.parquet(path).select(*report.columns)
-    for table, rows in raw_row_counts(staged).items():
+    shared_checkpoint_dir(warehouse.spark)
+    items = typed_items(classify(landed)).checkpoint()
+    if require_both_feeds:
+        missing = {MARKETS_ENDPOINT, HISTORY_ENDPOINT} - accepted_feeds(items)
+        if missing:
+            raise NoUsableResponse(f"no accepted response for: {', '.join(sorted(missing))}")
+    write = warehouse.rewrite_raw_load if replayable else warehouse.append_raw
+    write(RAW_MARKET_TABLE, quotes_of(items.where(F.col("kind") == "quote")), load_id)
+    write(RAW_HISTORY_TABLE, points_of(items.where(F.col("kind") == "point")), load_id)
+    responses = items.withColumn("reason", F.col("response_reason"))
+    warehouse.quarantine(rejected_responses(responses), refused_objects_of(items.where(F.col("kind") == "refused")), load_id)
+    for table, rows in raw_row_counts(warehouse, load_id).items():
         log.info("load %s appended %d rows to %s", load_id, rows, table)
-    return staged
+    return load_report(items)
 
 
-def raw_row_counts(report: DataFrame) -> dict[str, int]:
-    """Rows a load appended to each raw table, summed from its per-response report (a two-row aggregate)."""
-    tables = {MARKETS_ENDPOINT: RAW_MARKET_TABLE.folder, HISTORY_ENDPOINT: RAW_HISTORY_TABLE.folder}
-    totals = report.groupBy("endpoint").agg(F.sum("rows_loaded").alias("rows")).collect()
-    counts = {folder: 0 for folder in tables.values()}
-    for row in totals:
-        if row["endpoint"] in tables:
-            counts[tables[row["endpoint"]]] = int(row["rows"] or 0)
-    return counts
+def raw_row_counts(warehouse: Warehouse, load_id: str) -> dict[str, int]:
+    """Rows that one load stored in each raw table; only that load's files are counted."""
+    tables = (RAW_MARKET_TABLE, RAW_HISTORY_TABLE)
+    return {t.folder: warehouse.read_with_partitions(t).where(F.col("load_id") == load_id).count() for t in tables}
 
 
 # ------------------------------------------------------------ cleaned layer
@@ -205,13 +168,12 @@ def promote_fetch_days(warehouse: Warehouse, days: Iterable, history: bool = Tru
     days = sorted({as_date(d) for d in days})
     if not days:
         return
-    first, last = days[0], days[-1]
-    quotes = clean_market(raw_market_days(warehouse, first, last))
-    same_day = quotes.where(F.col("price_date").isin(days) & (F.col("price_date") == utc_date("loaded_at")))
+    quotes = clean_market(warehouse.read_listed_days(RAW_MARKET_TABLE, days))
+    same_day = quotes.where(F.col("price_date") == utc_date("loaded_at"))
     warehouse.overwrite_days(CLEANED_MARKET_TABLE, dedup_market(same_day), days)
     if history:
-        points = clean_history(raw_history_days(warehouse, first, last))
-        points = points.where(F.col("date").isin(days) & (F.col("date") == utc_date("loaded_at")))
+        points = clean_history(warehouse.read_listed_days(RAW_HISTORY_TABLE, days))
+        points = points.where(F.col("date") == utc_date("loaded_at"))
         warehouse.overwrite_days(CLEANED_HISTORY_TABLE, dedup_history(points), days)
 
 
@@ -231,15 +193,17 @@ def merge_newest(current: DataFrame, batch: DataFrame, key: list[str], out: list
 def upsert_cleaned(warehouse: Warehouse, table: TableSpec, batch: DataFrame, key: list[str]) -> None:
     """Merge a batch of cleaned-shaped rows (with src_pos) into a cleaned table, rewriting only the batch's days.
 
-    The days a batch touches are collected (one row per day, bounded by the
-    batch's date span); only those partitions are read, merged and rewritten.
+    The batch is computed once and checkpointed.  The days it touches are
+    collected (one row per day, bounded by the batch's date span); only those
+    partitions are read, merged and rewritten.
     """
     day_col = table.partition_names[0]
+    shared_checkpoint_dir(warehouse.spark)
+    batch = batch.checkpoint()
     days = [r[0] for r in batch.select(day_col).distinct().collect()]
     if not days:
         return
-    current = warehouse.read_with_partitions(table).where(F.col(day_col).isin(days)).select(*table.columns)
-    merged = merge_newest(current, batch, key, table.columns)
+    merged = merge_newest(warehouse.read_listed_days(table, days), batch, key, table.columns)
     warehouse.overwrite_days(table, merged, days)
 
 

@@ -8,16 +8,15 @@ columns to the end of a file layout, so reads always re-select).
   day of the row (``last_updated`` for quotes, ``date`` for history points)
   and the id of the load that appended it.  A day filter prunes whole
   folders, and a load can be rewritten on its own, which makes a replayed
-  stream batch idempotent.
+  stream batch idempotent.  Files are sorted by coin, so coin filters skip row groups.
 * Cleaned tables hold one row per coin and day, partitioned by the day and
   range-clustered by ``coin_id`` inside it, so day and coin filters skip
   files and row groups.  Days are replaced by overwriting their partitions.
 * Marts are small and overwritten in full.
 * Quarantine tables collect rejected responses and elements, per load.
 
-Writes never read the folder they overwrite: results that depend on a table
-are staged in a fresh folder first.  Writing a stage also cuts the lineage,
-so a lost executor recomputes from the stage, not from the landed bodies.
+Days are overwritten in one write that gives up the old files only once it has
+succeeded, so new rows may be computed from the table itself.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -91,8 +90,8 @@ class TableSpec:
 _DAY = StructField("day", DateType())
 _LOAD = StructField("load_id", StringType())
 
-RAW_MARKET_TABLE = TableSpec("raw/market_quotes", RAW_MARKET, (_DAY, _LOAD))
-RAW_HISTORY_TABLE = TableSpec("raw/price_history", RAW_HISTORY, (StructField("date", DateType()), _LOAD))
+RAW_MARKET_TABLE = TableSpec("raw/market_data", RAW_MARKET, (_DAY, _LOAD), ("id", "last_updated"))
+RAW_HISTORY_TABLE = TableSpec("raw/price_history", RAW_HISTORY, (StructField("date", DateType()), _LOAD), ("coin_id",))
 CLEANED_MARKET_TABLE = TableSpec(
     "cleaned/market_data", CLEANED_MARKET, (StructField("price_date", DateType()),), ("price_date", "coin_id")
 )
@@ -171,9 +170,6 @@ class Warehouse:
     def path(self, table: TableSpec) -> str:
         return f"{self.root}/{table.folder}"
 
-    def stage_path(self, name: str) -> str:
-        return f"{self.root}/_stage/{name}-{uuid.uuid4().hex[:12]}"
-
     # ------------------------------------------------------------- declare
 
     def create_layers(self) -> None:
@@ -208,18 +204,28 @@ class Warehouse:
 
         They become external tables of the session's catalog over this
         warehouse's folders.  Call it again after a load, so that the catalog
-        sees new day folders.  A name that the catalog already holds keeps its folder.
+        sees new day folders.  A name that stood for another warehouse's table now
+        stands for this one's; the other's files stay, since such tables are external.
         """
         for table in ALL_TABLES:
             layer, _, name = table.folder.partition("/")
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.file_schema)
             layout = f"PARTITIONED BY ({', '.join(table.partition_names)})" if table.partitions else ""
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            if self._published_elsewhere(f"{layer}.{name}", table):
+                self.spark.sql(f"DROP TABLE {layer}.{name}")
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({columns}) USING parquet {layout} LOCATION '{self.path(table)}'")
             if table.partitions:
                 self.spark.sql(f"MSCK REPAIR TABLE {layer}.{name} SYNC PARTITIONS")
             self.spark.catalog.refreshTable(f"{layer}.{name}")
 
+    def _published_elsewhere(self, name: str, table: TableSpec) -> bool:
+        """Whether the catalog has ``name`` as an external table over another folder."""
+        if not self.spark.catalog.tableExists(name) or self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            return False
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        return not location["data_type"].endswith(self.path(table))
+
     # ---------------------------------------------------------------- read
 
     def read(self, table: TableSpec) -> DataFrame:
@@ -237,6 +243,11 @@ class Warehouse:
         frame = self.read_with_partitions(table)
         return frame.where(F.col(day).between(F.lit(as_date(start)), F.lit(as_date(end)))).select(*table.columns)
 
+    def read_listed_days(self, table: TableSpec, days: Iterable) -> DataFrame:
+        """Rows of a day-partitioned table on the given days; only those folders are read."""
+        wanted = sorted({as_date(d) for d in days})
+        return self.read_with_partitions(table).where(F.col(table.partition_names[0]).isin(wanted)).select(*table.columns)
+
     # --------------------------------------------------------------- write
 
     def _writer(self, rows: DataFrame, table: TableSpec, rebalance: bool = False):
@@ -245,11 +256,13 @@ class Warehouse:
         With ``rebalance`` the rows are first grouped by partition values with
         a rebalance hint: adaptive execution splits a day that is too large
         into several tasks and merges small ones, so each task writes a few
-        files instead of one file per day it happens to hold.
+        files instead of one file per day it happens to hold.  Each file is
+        sorted by the table's sort key.
         """
         ordered = rows.select(*[c.name for c in table.file_schema.fields])
         if rebalance and table.partition_names:
             ordered = ordered.hint("rebalance", *table.partition_names)
+            ordered = ordered.sortWithinPartitions(*table.partition_names, *table.sort_key)
         writer = ordered.write.format("parquet")
         if table.partition_names:
             writer = writer.partitionBy(*table.partition_names)
@@ -284,11 +297,11 @@ class Warehouse:
     def append_raw_history(self, rows: DataFrame, load_id: str | None = None) -> str:
         return self.append_raw(RAW_HISTORY_TABLE, rows, load_id)
 
-    def insert_raw_market(self, rows: DataFrame, run_ts, load_id: str | None = None) -> str:
-        """Append quotes; when the insert leaves ``loaded_at`` out, it is the run time."""
+    def insert_raw(self, table: TableSpec, rows: DataFrame, run_ts, load_id: str | None = None) -> str:
+        """Append rows to a raw table; when the insert leaves ``loaded_at`` out, it is the run time."""
         if "loaded_at" not in rows.columns:
             rows = rows.withColumn("loaded_at", timestamp_literal(run_ts))
-        return self.append_raw_market(rows, load_id)
+        return self.append_raw(table, rows, load_id)
 
     def replace_day(self, table: TableSpec, rows: DataFrame, day) -> None:
         """Replace one day partition of a cleaned table with ``rows`` (all of that day).
@@ -305,30 +318,25 @@ class Warehouse:
     def overwrite_days(self, table: TableSpec, rows: DataFrame, days: Iterable) -> None:
         """Replace the given day partitions of a cleaned table with ``rows``.
 
-        ``rows`` are staged first, then written with dynamic partition
-        overwrite, which replaces exactly the days that have rows; days of
-        ``days`` left without rows are then cleared one by one.  Days outside
-        ``days`` keep their contents.
+        One write with dynamic partition overwrite replaces exactly the days that
+        have rows.  The old files stay until the whole write has succeeded, so
+        ``rows`` may be computed from the table itself.  Days of ``days`` that had
+        rows before and got none are then cleared.  Other days keep their contents.
         """
         day_col = table.partition_names[0]
         wanted = sorted({as_date(d) for d in days})
         if not wanted:
             return
-        staged = self.stage(rows.where(F.col(day_col).isin(wanted)), table)
-        present = {r[0] for r in staged.select(day_col).distinct().collect()}
-        self._writer(self._clustered(staged, table), table).mode("overwrite").option(
+        written = Observation()
+        rows = rows.where(F.col(day_col).isin(wanted)).observe(written, F.collect_set(day_col).alias("days"))
+        self._writer(self._clustered(rows, table), table).mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).parquet(self.path(table))
-        for day in wanted:
-            if day not in present:
+        left = set(wanted) - set(written.get.get("days") or [])
+        if left:
+            for (day,) in self.read_listed_days(table, left).select(day_col).distinct().collect():
                 self.replace_day(table, _empty(self.spark, table.schema), day)
 
-    def stage(self, rows: DataFrame, table: TableSpec) -> DataFrame:
-        """Write rows to a fresh stage folder and read them back (cuts lineage and self-reads)."""
-        path = self.stage_path(table.folder.replace("/", "_"))
-        rows.select(*table.columns).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(table.schema).parquet(path)
-
     def write_cleaned(self, table: TableSpec, rows: DataFrame) -> None:
         """Overwrite a whole cleaned table, partitioned by day and clustered by coin inside each day."""
         self._writer(self._clustered(rows, table), table).mode("overwrite").parquet(self.path(table))

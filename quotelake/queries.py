@@ -35,7 +35,7 @@ from .functions.columns import (
     utc_date,
 )
 from .operators import feed_health, marts, normalize, risk, series
-from .plans import jobs
+from .plans import jobs, repairs
 from .plans.warehouse import (
     CLEANED_HISTORY_TABLE,
     CLEANED_MARKET_TABLE,
@@ -49,6 +49,7 @@ from .plans.warehouse import (
     RAW_MARKET_TABLE,
     TableSpec,
     Warehouse,
+    new_load_id,
 )
 from .schemas import CLEANED_MARKET, PORTFOLIO_COLUMNS, RAW_HISTORY, RAW_MARKET, WATCHLIST, names
 from .sources import landed as landing
@@ -201,9 +202,9 @@ def scan_many_histories(spark: SparkSession, tables_dir: str, coins: Sequence[st
 
 
 def split_failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the landed responses into a fresh warehouse; the rejected ones are read back from quarantine."""
+    """Write the responses that cannot be loaded to the quarantine of a fresh warehouse and read them back."""
     warehouse = _warehouse(spark, "split-failed")
-    jobs.load_raw(warehouse, landed_responses(spark, tables_dir))
+    warehouse.quarantine(jobs.rejected_responses(_decoded(spark, tables_dir)), None, new_load_id())
     return warehouse.read(QUARANTINE_RESPONSES)
 
 
@@ -245,9 +246,9 @@ def normalize_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_market_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the landed responses into a fresh warehouse; refused coin objects are read back from quarantine."""
+    """Write refused coin objects to the quarantine of a fresh warehouse and read them back."""
     warehouse = _warehouse(spark, "reject-objects")
-    jobs.load_raw(warehouse, landed_responses(spark, tables_dir))
+    warehouse.quarantine(None, normalize.reject_market_objects(_decoded(spark, tables_dir)), new_load_id())
     return warehouse.read(QUARANTINE_ELEMENTS)
 
 
@@ -541,7 +542,7 @@ def append_raw_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def default_loaded_at(spark: SparkSession, tables_dir: str, run_ts=RUN_TS) -> DataFrame:
     """Insert market_quotes without loaded_at; the table fills it with the run time."""
     warehouse = _warehouse(spark, "default-loaded-at")
-    warehouse.insert_raw_market(market_quotes(spark, tables_dir).drop("loaded_at"), run_ts)
+    warehouse.insert_raw(RAW_MARKET_TABLE, market_quotes(spark, tables_dir).drop("loaded_at"), run_ts)
     return warehouse.read(RAW_MARKET_TABLE)
 
 
@@ -644,3 +645,16 @@ def refresh_marts(spark: SparkSession, tables_dir: str, as_of=AS_OF, run_ts=RUN_
     warehouse = _warehouse(spark, "refresh-marts")
     jobs.seed_cleaned(warehouse, market_quotes(spark, tables_dir), price_points(spark, tables_dir))
     return jobs.refresh_marts(warehouse, as_of, run_ts)
+
+
+def fill_history_gaps(spark: SparkSession, tables_dir: str, run_ts=RUN_TS) -> DataFrame:
+    warehouse = _warehouse(spark, "fill-gaps")
+    points = price_points(spark, tables_dir)
+    jobs.seed_raw(warehouse, None, points)
+    jobs.seed_cleaned(warehouse, market_quotes(spark, tables_dir), points)
+    return repairs.fill_history_gaps(warehouse, run_ts)
+
+
+def restore_warehouse(spark: SparkSession, tables_dir: str, as_of=AS_OF, run_ts=RUN_TS) -> DataFrame:
+    warehouse = _warehouse(spark, "restore")
+    return repairs.restore_warehouse(warehouse, landed_responses(spark, tables_dir), as_of, run_ts)

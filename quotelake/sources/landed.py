@@ -27,6 +27,9 @@ from ..schemas import ENVELOPE, HISTORY_ENDPOINT, HTTP_OK, MARKETS_ENDPOINT, SNA
 OBJECT_TYPE = "map<string,variant>"
 ARRAY_TYPE = "array<variant>"
 
+# What rows of single items carry along when they also serve reports on whole responses.
+RESPONSE_COLUMNS = ("endpoint", "status", "coin_id", "response_reason")
+
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Read landed responses from Parquet with the declared envelope schema."""
@@ -99,17 +102,19 @@ def snapshot_elements(decoded: DataFrame, with_responses: bool = False) -> DataF
     With ``with_responses`` every decoded response is kept, so one pass over
     the bodies serves both response-level and element-level reports: any
     response that is not an accepted snapshot (or is an empty one) gives one
-    row with a null position, and endpoint, coin_id and the response's
-    ``reason`` (as ``response_reason``) are carried along.
+    row with a null position, and endpoint, coin_id, status, the response's
+    ``reason`` (as ``response_reason``) and the ``element`` itself are carried along.
     """
     response = ["response_id", "fetched_at", load_time("fetched_at").alias("loaded_at")]
     if with_responses:
-        response += ["endpoint", F.col("coin_id").cast("string").alias("coin_id"), F.col("reason").alias("response_reason")]
+        response += ["endpoint", "status", F.col("coin_id").cast("string").alias("coin_id"), F.col("reason").alias("response_reason")]
     else:
         decoded = decoded.where((F.col("endpoint") == MARKETS_ENDPOINT) & (F.col("status") == HTTP_OK))
     items = F.when(F.col("status") == HTTP_OK, F.col("elements"))
     exploded = decoded.select(*response, F.posexplode_outer(items).alias("position", "element"))
-    carried = [c for c in ("endpoint", "coin_id", "response_reason") if c in exploded.columns]
+    carried = [c for c in RESPONSE_COLUMNS if c in exploded.columns]
+    if with_responses:
+        carried.append("element")
     elements = exploded.select(
         "response_id",
         "fetched_at",
@@ -134,6 +139,11 @@ def pair_time(pair: Column) -> Column:
     return F.when(text != "", text.try_cast("bigint"))
 
 
+def pair_price(pair: Column) -> Column:
+    """The price of a price pair; 0.0 when missing or unreadable."""
+    return to_double_or_zero(F.try_variant_get(pair, "$[1]", "string"))
+
+
 def history_pairs(decoded: DataFrame) -> DataFrame:
     """One row per readable element of ``prices`` of each accepted history landing.
 
@@ -155,7 +165,7 @@ def history_pairs(decoded: DataFrame) -> DataFrame:
         "loaded_at",
         "position",
         pair_time(F.col("pair")).alias("ts_ms"),
-        to_double_or_zero(F.try_variant_get("pair", "$[1]", "string")).alias("price"),
+        pair_price(F.col("pair")).alias("price"),
     ).where(F.col("ts_ms").isNotNull())
 
 

@@ -183,7 +183,7 @@ def test_create_layers_declares_every_table_and_seeds_raw_and_cleaned(spark, tab
     quotes = pq.read_table(os.path.join(tables, "market_quotes.parquet")).to_pylist()
     points = pq.read_table(os.path.join(tables, "price_points.parquet")).to_pylist()
     assert set(got) == {
-        ("raw", "market_quotes"),
+        ("raw", "market_data"),
         ("raw", "price_history"),
         ("cleaned", "market_data"),
         ("cleaned", "price_history"),
@@ -194,7 +194,7 @@ def test_create_layers_declares_every_table_and_seeds_raw_and_cleaned(spark, tab
         ("quarantine", "responses"),
         ("quarantine", "elements"),
     }
-    assert got[("raw", "market_quotes")]["row_count"] == len(quotes)
+    assert got[("raw", "market_data")]["row_count"] == len(quotes)
     assert got[("raw", "price_history")]["row_count"] == len(points)
     market_keys = {(r["id"], pp.utc_naive(r["last_updated"]).date()) for r in quotes}
     assert got[("cleaned", "market_data")]["row_count"] == len(market_keys)
@@ -202,7 +202,7 @@ def test_create_layers_declares_every_table_and_seeds_raw_and_cleaned(spark, tab
     assert all(row["row_count"] == 0 for key, row in got.items() if key[0] in ("mart", "quarantine"))
     assert got[("cleaned", "market_data")]["partition_columns"] == ["price_date"]
     assert got[("cleaned", "market_data")]["sort_key"] == ["price_date", "coin_id"]
-    assert got[("raw", "market_quotes")]["columns"][-2:] == ["loaded_at", "src_pos"]
+    assert got[("raw", "market_data")]["columns"][-2:] == ["loaded_at", "src_pos"]
 
 
 def test_appends_keep_every_stored_and_new_row(spark, tables, landed, stored_quotes, stored_points):
@@ -243,3 +243,25 @@ def test_published_tables_answer_sql_after_each_refresh(spark, tables):
     assert rows(spark.sql("SELECT * FROM mart.top_coins")) == rows(warehouse.read(MARTS["top_coins"])) != []
     day = spark.sql(f"SELECT count(*) FROM cleaned.market_data WHERE price_date = DATE'{AS_OF}'").first()[0]
     assert day == warehouse.read_days(CLEANED_MARKET_TABLE, AS_OF, AS_OF).count() > 0
+
+
+def test_load_counts_every_landing_once(spark, tables, landed):
+    warehouse = Warehouse.fresh(spark, "load-counts")
+    jobs.load_raw(warehouse, q.landed_responses(spark, tables), load_id="first")
+    jobs.load_raw(warehouse, q.landed_responses(spark, tables), load_id="second")
+    want = {"raw/market_data": len(pp.normalize_market(landed)), "raw/price_history": len(pp.normalize_history(landed))}
+    assert jobs.raw_row_counts(warehouse, "first") == jobs.raw_row_counts(warehouse, "second") == want
+
+
+@pytest.mark.parametrize(
+    ("table", "key"), [(RAW_MARKET_TABLE, ["id", "last_updated"]), (CLEANED_MARKET_TABLE, ["coin_id"])]
+)
+def test_stored_files_are_sorted_by_coin(spark, tables, table, key):
+    warehouse = Warehouse.fresh(spark, "sorted")
+    jobs.seed_raw(warehouse, q.market_quotes(spark, tables), None)
+    jobs.seed_cleaned(warehouse, q.market_quotes(spark, tables), None)
+    files = [os.path.join(d, f) for d, _, fs in os.walk(warehouse.path(table)) for f in fs if f.endswith(".parquet")]
+    assert files
+    for file in files:
+        stored = [tuple(r.values()) for r in pq.ParquetFile(file).read(columns=key).to_pylist()]
+        assert stored == sorted(stored)

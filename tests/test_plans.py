@@ -78,7 +78,8 @@ def test_return_stats_window_reaches_the_scan(spark, small_dir):
 def test_day_totals_are_broadcast_and_quotes_not_shuffled_by_day(spark, small_dir):
     text = plan(q.cap_dominance(spark, small_dir))
     assert "BroadcastHashJoin" in text
-    assert text.count("Exchange (") == 1 + text.count("BroadcastExchange (")
+    assert text.count("Exchange (") == text.count("BroadcastExchange (")
+    assert "Scan parquet" not in text, "quotes are computed once and read back"
 
 
 def test_broadcast_only_below_the_row_bound(spark):
