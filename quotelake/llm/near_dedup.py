@@ -9,6 +9,9 @@
    few million rows, not their square.
 3. The union sketch of two classes estimates their similarity and drops pairs
    that are far apart.  What remains splits the classes into families.
+   Where a list holds a passage of unrelated texts, its pivots say nothing about
+   its other members.  These meet again in lists of their rarest retained values,
+   which miss no pair that the estimate would let through.
 4. The full sets of each family are compared exactly, which gives the links.
    A family larger than :data:`FAMILY_TEXTS` is first compared in parts that
    all hold the same pivots.  That joins most of it, and every text outside the
@@ -35,6 +38,8 @@ SKETCH = 64
 LISTED = 20
 #: Bit masks that give each inverted list its pivots: the members whose masked ids are smallest.
 PIVOT_MASKS = (0, 0x5555_5555_5555, 0x3333_3333_3333, 0x7FFF_FFFF_FFFF)
+#: Members of a list of rare values that all meet each other; the members of a longer one become one family.
+PAIRED = 32
 #: How far below the threshold an estimated similarity may lie: over four standard errors of a 64-value sketch.
 MARGIN = 0.3
 #: Texts and words that one task compares exactly.
@@ -88,25 +93,35 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(sketched, "doc_id long, n_shingles long, set_key binary, sketch array<long>")
 
 
-def candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``(a, b)`` of classes whose estimated similarity comes near the threshold."""
+def posted_values(classes: DataFrame, threshold: float) -> DataFrame:
+    """``(id, value)``: the inverted lists that each class is posted to."""
     # similar sets have long runs of common values; below two thirds they may have none, and single values are posted
     first, key = (2, "xxhash64(sketch[i], value)") if threshold > 2 / 3 else (1, "value")
     keys = F.expr(f"transform(slice(sketch, {first}, {LISTED}), (value, i) -> {key})")
-    posted = classes.select("id", F.explode(keys).alias("value"))
+    return classes.select("id", F.explode(keys).alias("value"))
+
+
+def list_pivots(posted: DataFrame) -> DataFrame:
+    """``value, members, pivots``: the size of each inverted list, and the members that all others meet."""
     masked = [F.min(F.col("id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in PIVOT_MASKS]
-    pivots = (
-        posted.groupBy("value")
-        .agg(F.count("*").alias("members"), F.array_distinct(F.array(*masked)).alias("pivots"))
-        .where("members > 1")
-        .select("value", "pivots", F.explode("pivots").alias("pivot"))
-    )
+    return posted.groupBy("value").agg(F.count("*").alias("members"), F.array_distinct(F.array(*masked)).alias("pivots"))
+
+
+def candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` of list members and pivots whose estimated similarity comes near the threshold."""
+    posted = posted_values(classes, threshold)
+    pivots = list_pivots(posted).where("members > 1").select("value", "pivots", F.explode("pivots").alias("pivot"))
     met = (
         posted.join(pivots, "value")
         .where("pivot < id or (pivot > id and not array_contains(pivots, id))")
         .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
         .distinct()
     )
+    return estimated_near(met, classes, threshold)
+
+
+def estimated_near(met: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``(a, b)`` of ``met`` whose union sketch comes near the threshold."""
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), "both"))
     return (
@@ -118,6 +133,49 @@ def candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def unsettled_classes(classes: DataFrame, families: DataFrame, threshold: float) -> DataFrame:
+    """``id, family, sketch`` of the classes in lists that hold several families and two or more members besides the pivots."""
+    posted = posted_values(classes, threshold)
+    long = list_pivots(posted).where("members > size(pivots) + 1").select("value")
+    placed = posted.join(broadcast_if_small(long), "value").join(families, "id", "left")
+    placed = placed.select("id", "value", F.coalesce("family", "id").alias("family")).checkpoint()
+    mixed = placed.groupBy("value").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
+    unsettled = placed.join(mixed, "value", "left_semi").select("id", "family").distinct()
+    return classes.select("id", "sketch").join(unsettled, "id").checkpoint()
+
+
+def pairs_by_rare_values(unsettled: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` that bring together all of ``unsettled (id, family, sketch)`` whose estimate comes near the threshold.
+
+    With all values in one order, two sketches that share at least a share ``s`` of
+    their values also share one of the first ``n - ceil(s * n) + 1`` of each.  The
+    rarest values come first, so most lists are short and all their members meet.
+    A list that stays long joins its members to one family, which is compared exactly.
+    """
+    values = unsettled.select("id", "family", F.explode("sketch").alias("value"))
+    ordered = values.join(values.groupBy("value").count(), "value").groupBy("id", "family").agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("ordered"))
+    # rounded down a little, as the product may lie just above a whole number
+    first = F.size("ordered") - F.ceil(F.size("ordered") * (threshold - MARGIN) - 1e-9).cast("int") + 1
+    listed = ordered.select("id", "family", F.explode(F.slice("ordered", 1, F.least(first, F.size("ordered")))).alias("rare"))
+    listed = listed.where("rare.count > 1").select("id", "family", F.col("rare.value").alias("value")).checkpoint()
+    lists = listed.groupBy("value").agg(F.count("*").alias("members"), F.min("id").alias("least"), F.min("family").alias("low"), F.max("family").alias("high")).where("low < high").checkpoint()
+    short = listed.join(lists.where(F.col("members") <= PAIRED).select("value"), "value")
+    other = short.select("value", F.col("id").alias("b"), F.col("family").alias("other"))
+    met = short.withColumnRenamed("id", "a").join(other, "value").where("a < b and family <> other").select("a", "b").distinct()
+    joined = listed.join(lists.where(F.col("members") > PAIRED).select("value", "least"), "value").where("least < id")
+    return estimated_near(met, unsettled, threshold).union(joined.select(F.col("least").alias("a"), F.col("id").alias("b")).distinct())
+
+
+def candidate_families(classes: DataFrame, threshold: float) -> DataFrame:
+    """``(id, family)`` of the classes that may have a link; no link leads out of a family."""
+    pairs = candidate_pairs(classes, threshold).checkpoint()
+    families = connected_components(pairs).withColumnRenamed("component", "family").checkpoint()
+    unsettled = unsettled_classes(classes, families, threshold)
+    if unsettled.isEmpty():
+        return families
+    return connected_components(pairs.union(pairs_by_rare_values(unsettled, threshold))).withColumnRenamed("component", "family")
+
+
 def linked_groups(sets: list[np.ndarray], percent: int, ids: np.ndarray) -> np.ndarray:
     """For each set the smallest index that links reach; a link is 100 * intersection >= percent * union, or an equal id."""
     n = len(sets)
@@ -223,7 +281,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
         .checkpoint()
     )
-    families = connected_components(candidate_pairs(classes, percent / 100)).withColumnRenamed("component", "family")
+    families = candidate_families(classes, percent / 100)
     families = families.join(classes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id")
     linked = confirmed_components(docs, families, shingle_words, percent)
     copied = classes.where("copies > 1").select("set_key", F.col("id").alias("class_id"))
