@@ -25,17 +25,23 @@ _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _HEX = "0123456789abcdef"
 
+_SHAPES = {
+    "iban": r"[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?",
+    "day": r"\d{4}-\d\d-\d\d | \d\d?[./]\d\d?[./]\d{4}",
+    "social": r"\d{3}-\d\d-\d{4}",
+    "card": r"\d(?:[ -]?\d){12,18}",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4} | \+\d{1,3}(?:[ .-]?\d{2,4}){2,5}",
+    "address": r"\d{1,3}(?:\.\d{1,3}){3}",
+}
+#: Kinds with check digits, which tell where a value ends even if a hyphen and more digits follow.
+_CHECKED = ("iban", "card")
 _NUMBERS = re.compile(
-    r"""(?<![\w.+-])(?:
-      (?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)
-    | (?P<day>\d{4}-\d\d-\d\d | \d\d?[./]\d\d?[./]\d{4})
-    | (?P<social>\d{3}-\d\d-\d{4})
-    | (?P<card>\d(?:[ -]?\d){12,18})
-    | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4} | \+\d{1,3}(?:[ .-]?\d{2,4}){2,5})
-    | (?P<address>\d{1,3}(?:\.\d{1,3}){3})
-    )(?![\w-]|\.\d)""",
+    r"(?<![\w.+-])(?:" + "|".join(f"(?P<{kind}>{shape}){'(?!-[^0-9])' if kind in _CHECKED else '(?!-)'}" for kind, shape in _SHAPES.items()) + r")(?!\w|\.\d)",
     re.VERBOSE,
 )
+_EACH = {kind: re.compile(shape, re.VERBOSE) for kind, shape in _SHAPES.items()}
+#: How card numbers are written; among other numbers, only such groups are taken for one, or every tenth row of a table would be.
+_CARD_GROUPS = re.compile(r"\d{13,19}|\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,4}(?:\1\d{3})?|\d{4}([ -]?)\d{6}\2\d{4,5}")
 _EMAIL = re.compile(r"(?<![\w.%+-])(?P<local>[\w.%+-]+)(?=@[\w-]+(?:\.[\w-]+)+)")
 _SECRET = re.compile(r"\b(?P<name>AKIA)(?P<value>[A-Z0-9]{16})\b|(?i:(?P<label>\b(?:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?))(?P<word>[\w+/.-]{8,})")
 _SECRET_HINT = re.compile(r"AKIA|(?i:passw|secret|token|api_?key)")
@@ -158,16 +164,43 @@ _CHANGES: dict[str, Callable[[str, Feistel], str | None]] = {
 }
 
 
+def _personal_value(text: str, match: re.Match, cipher: Feistel) -> tuple[int, str] | None:
+    """Where the personal value at the start of ``match`` ends, and its pseudonym.
+
+    A match may have taken in a number that follows the value.  If it fails its
+    check, shorter ends between groups of digits are tried, as every kind.
+    """
+    changed = _CHANGES[match.lastgroup](match[0], cipher)
+    if changed is not None:
+        return match.end(), changed
+    for end in [match.end(), *(match.start() + gap.start() for gap in reversed([*re.finditer(r"(?<=\w)[ -]", match[0])]))]:
+        for kind, shape in _EACH.items():
+            value = shape.fullmatch(text, match.start(), end)
+            if not value or (kind == "card" and not _CARD_GROUPS.fullmatch(value[0])) or (text[end : end + 1] == "-" and kind not in _CHECKED):
+                continue
+            changed = _CHANGES[kind](value[0], cipher)
+            if changed is not None:
+                return end, changed
+    return None
+
+
+def _change_numbers(text: str, cipher: Feistel) -> tuple[str, int]:
+    """The text with pseudonyms for all values made of digits, and their number."""
+    parts, done, at = [], 0, 0
+    while match := _NUMBERS.search(text, at):
+        found = _personal_value(text, match, cipher)
+        if found:
+            parts += [text[done : match.start()], found[1]]
+            done = at = found[0]
+        else:
+            at = match.start() + 1
+    return "".join([*parts, text[done:]]), len(parts) // 2
+
+
 def pseudonymize(text: str | None, cipher: Feistel) -> tuple[str | None, int]:
     """The text with a pseudonym for each personal value, and how many there were."""
     count = 0
 
-    def number(match: re.Match) -> str:
-        nonlocal count
-        changed = _CHANGES[match.lastgroup](match[0], cipher)
-        count += changed is not None
-        return match[0] if changed is None else changed
-
     def local(match: re.Match) -> str:
         nonlocal count
         count += 1
@@ -185,7 +218,8 @@ def pseudonymize(text: str | None, cipher: Feistel) -> tuple[str | None, int]:
     if "@" in text:
         text = _EMAIL.sub(local, text)
     if re.search(r"\d\D{0,2}\d", text):
-        text = _NUMBERS.sub(number, text)
+        text, numbers = _change_numbers(text, cipher)
+        count += numbers
     return text, count
 
 
