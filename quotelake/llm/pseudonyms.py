@@ -132,17 +132,23 @@ def _social(text: str, cipher: Feistel) -> str | None:
 
 
 def _day(text: str, cipher: Feistel) -> str | None:
+    """Another date; with slashes the month comes first, unless only the other order gives a date."""
     mark = next(c for c in text if not c.isdigit())
     parts = [int(p) for p in re.split("[-./]", text)]
-    order = {"-": (0, 1, 2), ".": (2, 1, 0), "/": (2, 0, 1)}[mark]
+    day_first = mark == "/" and parts[0] > 12
+    order, form = {"-": ((0, 1, 2), "%Y-%m-%d"), ".": ((2, 1, 0), "%d.%m.%Y"), "/": ((2, 1, 0), "%d/%m/%Y") if day_first else ((2, 0, 1), "%m/%d/%Y")}[mark]
     try:
         day = datetime.date(*(parts[i] for i in order)).toordinal() - _FIRST_DAY
     except ValueError:
         return None
     if not 0 <= day < _DAYS:
         return None
-    other = datetime.date.fromordinal(_FIRST_DAY + cipher.below(day, _DAYS, "day"))
-    return other.strftime({"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}[mark])
+    while True:
+        day = cipher.below(day, _DAYS, "day")
+        other = datetime.date.fromordinal(_FIRST_DAY + day)
+        # a smaller day would read as a month, and two dates could get one pseudonym
+        if not day_first or other.day > 12:
+            return other.strftime(form)
 
 
 def _iban_check(country: str, body: str) -> int:
