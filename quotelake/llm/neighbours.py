@@ -86,13 +86,14 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """Vectors that take part: finite, not zero, of the length that most have."""
+    """Vectors that take part, one for each id: finite, not zero, of the length that most have."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = rows.select(F.col("vec_id").cast("long"), vector.alias("vector")).where("vec_id is not null and vector is not null")
     rows = rows.where(finite & F.exists("vector", lambda v: v != 0))
     usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return rows.where(F.size("vector") == (usual["n"] if usual else 0))
+    # the smallest of an id's vectors, so that the choice doesn't depend on the order of rows
+    return rows.where(F.size("vector") == (usual["n"] if usual else 0)).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def _block(name: str, cuts: list[float]) -> Column:
