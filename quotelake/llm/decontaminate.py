@@ -113,6 +113,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark window occurs, with all their columns."""
-    searches = docs.sparkSession.sparkContext.broadcast(benchmark_search(benchmark, window))
+    """The rows of ``docs`` in which no full benchmark window occurs, with all their columns.
+
+    Items of fewer words than a window remove nothing, as a word or short phrase
+    also occurs in texts that never saw the benchmark.
+    """
+    full = [search for search in benchmark_search(benchmark, window) if search.length == window]
+    searches = docs.sparkSession.sparkContext.broadcast(full)
     return keep_rows(docs, lambda texts: pa.array([not find_items(t, searches.value).items for t in texts.to_pylist()], pa.bool_()))
