@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import archives, byte_bpe, decontaminate, language, near_dedup, neighbours, pseudonyms, quality, token_count, toxicity
+from quotelake.llm import archives, byte_bpe, decontaminate, exact_dedup, language, near_dedup, neighbours, pseudonyms, quality, token_count, toxicity
 from quotelake.plans.checkpoints import shared_checkpoint_dir
 
 #: The capture time of pages that come without one.
@@ -102,3 +102,8 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
     )
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose texts differ in white space at most."""
+    return exact_dedup.exact_duplicates(_documents(spark, tables_dir))
