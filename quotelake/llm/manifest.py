@@ -24,7 +24,7 @@ from quotelake.llm.spilling_queue import SpillingQueue
 from quotelake.plans.checkpoints import broadcast_if_small, shared_checkpoint_dir
 
 FAN = 3
-SHARD_LEVELS = 9
+SHARD_LEVELS = 7
 _ROWS = 2000
 
 #: Siblings on the way from a node to its root, level by level: those on its left and those on its right, joined.
