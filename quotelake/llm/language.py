@@ -137,7 +137,7 @@ def language_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE) -> LanguageModel:
-    """A model from about ``per_language`` documents of each value of ``lang`` in ``labelled (text, lang)``."""
+    """A model from up to ``per_language`` texts of each value of ``lang`` in ``labelled (text, lang)``."""
     return train(labelled_sample(labelled.select("text", F.col("lang").cast("string")), "lang", per_language))
 
 

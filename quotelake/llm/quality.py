@@ -137,11 +137,11 @@ def train(sample: pd.DataFrame, positive: float) -> QualityModel:
     return model._replace(calibration=line)
 
 
-def fit_quality_model(labelled: DataFrame, per_label: int = SAMPLE) -> QualityModel:
-    """A model from about ``per_label`` documents of either label in ``labelled (text, quality)``, quality 0 or 1."""
-    rows = labelled.select("text", F.col("quality").cast("int")).where("quality in (0, 1)")
-    positive = rows.agg(F.avg("quality")).first()[0]
-    return train(labelled_sample(rows, "quality", per_label), 0.5 if positive is None else float(positive))
+def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE) -> QualityModel:
+    """A model from up to ``per_label`` texts of ``docs (doc_id, text)`` for either value of ``labels (doc_id, quality)``, 0 or 1."""
+    labels = labels.select("doc_id", F.col("quality").cast("int")).where("quality in (0, 1)")
+    positive = labels.agg(F.avg("quality")).first()[0]
+    return train(labelled_sample(docs, "quality", per_label, labels=labels), 0.5 if positive is None else float(positive))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

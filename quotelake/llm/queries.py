@@ -73,11 +73,9 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def _labelled(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All documents, and the labelled ones outside the fifth that is held out."""
-    docs = _documents(spark, tables_dir)
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(_part(5) != 0).select("doc_id", "quality", "toxic")
-    return docs, docs.select("doc_id", "text", "lang").join(labels, "doc_id")
+def _known_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels of all documents outside the fifth that is held out."""
+    return spark.read.parquet(f"{tables_dir}/labels.parquet").where(_part(5) != 0)
 
 
 def _predicted(scores: DataFrame, threshold: float) -> DataFrame:
@@ -86,14 +84,14 @@ def _predicted(scores: DataFrame, threshold: float) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that never saw the labels of a fifth of them."""
-    docs, labelled = _labelled(spark, tables_dir)
-    return _predicted(toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(labelled)), 0.5)
+    docs = _documents(spark, tables_dir)
+    return _predicted(toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, _known_labels(spark, tables_dir))), 0.5)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is good, by a model that never saw the labels of a fifth of them."""
-    docs, labelled = _labelled(spark, tables_dir)
-    return _predicted(quality.score_quality(docs, quality.fit_quality_model(labelled)), 0.3)
+    docs = _documents(spark, tables_dir)
+    return _predicted(quality.score_quality(docs, quality.fit_quality_model(docs, _known_labels(spark, tables_dir))), 0.3)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,27 +1,25 @@
-"""Bounded training samples."""
+"""Bounded training samples of labelled texts."""
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A training text is cut after this many characters; predictions always read whole texts.
-TRAINING_CHARS = 20_000
 
+def labelled_sample(docs: DataFrame, label: str, per_label: int, *also: str, labels: DataFrame | None = None) -> pd.DataFrame:
+    """Up to ``per_label`` different texts of each value of ``label``, whole, as ``text``, ``label`` and the columns ``also``.
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int, *also: str) -> pd.DataFrame:
-    """About ``per_label`` rows of each value of ``label``, as ``text``, ``label`` and the columns ``also``, in a fixed order.
-
-    Rows are taken by a hash of their text, so copies come together and the
-    sample doesn't depend on how the table is partitioned.  ``label`` must have
-    few values; their counts come to the driver.
+    The label is a column of ``docs (text)``, or of ``labels (doc_id)`` if that is given.  Those
+    texts with the smallest hashes are taken, each once however many copies it has,
+    so the sample is the same for every partitioning.  Hashes are all that is moved to choose
+    them, and the chosen texts are then read by a second scan.  ``label`` must have few
+    values: all texts taken come to the driver.  Null labels and null or empty texts teach nothing.
     """
-    rows = rows.where(F.col(label).isNotNull() & (F.length("text") > 0)).withColumn("text", F.col("text").cast("string"))
-    counts = {value: n for value, n in rows.groupBy(label).count().collect()}
-    if not counts:
-        return pd.DataFrame({c: [] for c in ("text", label, *also)})
-    ticket = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    share = F.create_map(*[F.lit(x) for value, n in sorted(counts.items()) for x in (value, int(1_000_000 * min(1.0, per_label / n)) + 1)])
-    taken = rows.where(ticket < share[F.col(label)]).select(F.substring("text", 1, TRAINING_CHARS).alias("text"), label, *also)
-    return taken.limit(2 * per_label * len(counts) + 100).toPandas().sort_values([label, "text"], ignore_index=True)
+    texts = docs.where(F.length("text") > 0).withColumn("text", F.col("text").cast("string")).withColumn("_hash", F.xxhash64("text"))
+    known = texts.select("_hash", label) if labels is None else texts.select("doc_id", "_hash").join(labels.select("doc_id", label), "doc_id")
+    known = known.where(F.col(label).isNotNull()).select("_hash", F.col(label).alias("_label")).distinct()
+    place = F.row_number().over(Window.partitionBy("_label").orderBy("_hash"))
+    chosen = known.withColumn("_place", place).where(F.col("_place") <= per_label).drop("_place")
+    found = texts.join(F.broadcast(chosen), "_hash").groupBy("_label", "_hash").agg(F.min("text").alias("text"), *[F.min(c).alias(c) for c in also])
+    return found.select("text", F.col("_label").alias(label), *also).toPandas().sort_values([label, "text"], ignore_index=True)
