@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.plans.checkpoints import shared_checkpoint_dir
+
 
 def labelled_sample(docs: DataFrame, label: str, per_label: int, *also: str, labels: DataFrame | None = None) -> pd.DataFrame:
     """Up to ``per_label`` different texts of each value of ``label``, whole, as ``text``, ``label`` and the columns ``also``.
@@ -16,9 +18,13 @@ def labelled_sample(docs: DataFrame, label: str, per_label: int, *also: str, lab
     them, and the chosen texts are then read by a second scan.  ``label`` must have few
     values: all texts taken come to the driver.  Null labels and null or empty texts teach nothing.
     """
+    shared_checkpoint_dir(docs.sparkSession)
     texts = docs.where(F.length("text") > 0).withColumn("text", F.col("text").cast("string")).withColumn("_hash", F.xxhash64("text"))
     known = texts.select("_hash", label) if labels is None else texts.select("doc_id", "_hash").join(labels.select("doc_id", label), "doc_id")
-    known = known.where(F.col(label).isNotNull()).select("_hash", F.col(label).alias("_label")).distinct()
+    known = known.where(F.col(label).isNotNull()).select("_hash", F.col(label).alias("_label")).distinct().checkpoint()
+    # Hashes are even over their range: twice the share that is wanted of it surely holds enough.
+    shares = known.groupBy("_label").agg((2.0 * per_label / F.count("*")).alias("_share"))
+    known = known.join(F.broadcast(shares), "_label").where(F.col("_hash") / 2.0**64 + 0.5 < F.col("_share")).drop("_share")
     place = F.row_number().over(Window.partitionBy("_label").orderBy("_hash"))
     chosen = known.withColumn("_place", place).where(F.col("_place") <= per_label).drop("_place")
     found = texts.join(F.broadcast(chosen), "_hash").groupBy("_label", "_hash").agg(F.min("text").alias("text"), *[F.min(c).alias(c) for c in also])
