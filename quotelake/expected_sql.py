@@ -370,7 +370,7 @@ troughs AS (SELECT * FROM falls QUALIFY row_number() OVER (PARTITION BY coin_id
 SELECT coin_id, fall,
        (SELECT max(date) FROM usable u WHERE u.coin_id IS NOT DISTINCT FROM t.coin_id AND u.date <= t.date AND u.price = t.peak),
        peak, date, price,
-       (SELECT min(date) FROM usable u WHERE u.coin_id IS NOT DISTINCT FROM t.coin_id AND u.date > t.date AND u.price >= t.peak)
+       (SELECT min(date) FROM usable u WHERE u.coin_id IS NOT DISTINCT FROM t.coin_id AND u.date > t.date AND u.price >= t.peak AND t.fall < 0)
 FROM troughs t"""
 
 PRICE_REVISIONS_SQL = """

@@ -12,7 +12,7 @@ from ..operators.marts import mart_price_change
 from ..operators.series import clean_history, clean_market, dedup_history, dedup_market
 from .checkpoints import shared_checkpoint_dir
 from .jobs import load_raw, refresh_marts, upsert_cleaned_history
-from .warehouse import CLEANED_HISTORY_TABLE, CLEANED_MARKET_TABLE, MARTS, RAW_HISTORY_TABLE, RAW_MARKET_TABLE, TableSpec, Warehouse
+from .warehouse import CLEANED_HISTORY_TABLE, CLEANED_MARKET_TABLE, MARTS, RAW_HISTORY_TABLE, RAW_MARKET_TABLE, Warehouse, sql_name
 
 
 def _market_from_raw(raw: DataFrame) -> DataFrame:
@@ -30,10 +30,6 @@ _PROMOTIONS = (
 )
 
 
-def _sql_name(table: TableSpec) -> str:
-    return table.folder.replace("/", ".")
-
-
 def changed_days(stored: DataFrame, right: DataFrame, day: str) -> DataFrame:
     """Per day on which they differ: coins that ``stored`` lacks, and coins whose row isn't that of ``right``."""
     row = F.struct(*right.columns)
@@ -62,7 +58,7 @@ def repair_cleaned_days(warehouse: Warehouse, as_of, run_ts) -> DataFrame:
         report = changed_days(warehouse.read(table), promoted(warehouse.read(raw)), day).checkpoint()
         days = [r["day"] for r in report.select("day").collect()]
         warehouse.overwrite_days(table, promoted(warehouse.read_listed_days(raw, days)), days)
-        reports.append(report.select(F.lit(_sql_name(table)).alias("table_name"), "day", "rows_added", "rows_replaced"))
+        reports.append(report.select(F.lit(sql_name(table)).alias("table_name"), "day", "rows_added", "rows_replaced"))
     refresh_marts(warehouse, as_of, run_ts)
     return reduce(DataFrame.unionByName, reports)
 
@@ -112,7 +108,7 @@ def restore_warehouse(warehouse: Warehouse, landed: DataFrame, as_of, run_ts) ->
         coin, day = keys.get(table, (None, None))
         counts.append(
             warehouse.read(table).agg(
-                F.lit(_sql_name(table)).alias("table_name"),
+                F.lit(sql_name(table)).alias("table_name"),
                 F.count(F.lit(1)).alias("row_count"),
                 (F.count_distinct(coin) if coin else F.lit(None).cast("bigint")).alias("coins"),
                 (F.count_distinct(day) if coin else F.lit(None).cast("bigint")).alias("days"),

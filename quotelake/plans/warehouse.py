@@ -123,6 +123,15 @@ ALL_TABLES = (
 )
 
 
+#: Tables whose loaded_at is the time of the insert where an insert leaves it out.
+_STAMPED_TABLES = (RAW_MARKET_TABLE, RAW_HISTORY_TABLE, *MARTS.values())
+
+
+def sql_name(table: TableSpec) -> str:
+    """The table's name in SQL, such as ``mart.top_coins``."""
+    return table.folder.replace("/", ".")
+
+
 # ------------------------------------------------------------ shared folders
 
 
@@ -162,9 +171,9 @@ class Warehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "warehouse") -> Warehouse:
-        """A new, empty warehouse in the shared folder, with every table declared."""
+        """A new, empty warehouse in the shared folder; :meth:`publish` makes it readable by SQL."""
         warehouse = cls(spark, new_folder(spark, name))
-        warehouse.create_layers()
+        warehouse.make_folders()
         return warehouse
 
     def path(self, table: TableSpec) -> str:
@@ -173,11 +182,15 @@ class Warehouse:
     # ------------------------------------------------------------- declare
 
     def create_layers(self) -> None:
-        """Declare every table unless it already exists.
+        """Declare every table unless it already exists, also to SQL; see :meth:`publish`."""
+        self.make_folders()
+        self.publish()
+
+    def make_folders(self) -> None:
+        """Make the folder of every table that has none.
 
-        A declared table is an empty folder; its schema lives in its
-        :class:`TableSpec`, and every read applies it, so an empty folder
-        reads as an empty table with the declared columns.
+        A table's schema lives in its :class:`TableSpec`, and every read applies it, so an
+        empty folder reads as an empty table with the declared columns.
         """
         for table in ALL_TABLES:
             _make_folder(self.spark, self.path(table))
@@ -206,10 +219,12 @@ class Warehouse:
         warehouse's folders.  Call it again after a load, so that the catalog
         sees new day folders.  A name that stood for another warehouse's table now
         stands for this one's; the other's files stay, since such tables are external.
+        An insert into a raw or mart table that leaves out ``loaded_at`` gives its rows the
+        time of the insert.
         """
         for table in ALL_TABLES:
             layer, _, name = table.folder.partition("/")
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.file_schema)
+            columns = ", ".join(self._declared(f, table) for f in table.file_schema)
             layout = f"PARTITIONED BY ({', '.join(table.partition_names)})" if table.partitions else ""
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
             if self._published_elsewhere(f"{layer}.{name}", table):
@@ -219,6 +234,10 @@ class Warehouse:
                 self.spark.sql(f"MSCK REPAIR TABLE {layer}.{name} SYNC PARTITIONS")
             self.spark.catalog.refreshTable(f"{layer}.{name}")
 
+    def _declared(self, column: StructField, table: TableSpec) -> str:
+        default = " DEFAULT current_timestamp()" if column.name == "loaded_at" and table in _STAMPED_TABLES else ""
+        return f"`{column.name}` {column.dataType.simpleString()}{default}"
+
     def _published_elsewhere(self, name: str, table: TableSpec) -> bool:
         """Whether the catalog has ``name`` as an external table over another folder."""
         if not self.spark.catalog.tableExists(name) or self.spark.catalog.getTable(name).tableType != "EXTERNAL":

@@ -166,9 +166,9 @@ def stamp_loaded_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def relative_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    quotes = market_quotes(spark, tables_dir).select(
-        "src_pos", relative_change_column("current_price", "low_24h").alias("rel_change")
-    )
+    change = relative_change_column("current_price", "low_24h")
+    finite = F.abs(change) < float("inf")
+    quotes = market_quotes(spark, tables_dir).select("src_pos", F.when(finite, change).alias("rel_change"))
     return quotes.dropDuplicates(["src_pos"])
 
 

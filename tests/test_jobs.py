@@ -265,3 +265,15 @@ def test_stored_files_are_sorted_by_coin(spark, tables, table, key):
     for file in files:
         stored = [tuple(r.values()) for r in pq.ParquetFile(file).read(columns=key).to_pylist()]
         assert stored == sorted(stored)
+
+
+def test_inserts_by_sql_are_stamped_with_their_time(spark):
+    before = dt.datetime.now()
+    Warehouse(spark, Warehouse.fresh(spark, "sql-defaults").root).create_layers()
+    spark.sql("INSERT INTO mart.market_overview (total_market_cap, total_volume_24h, total_coins) VALUES (1, 2, 3)")
+    spark.sql("INSERT INTO raw.price_history (price, coin_id, src_pos, date, load_id) VALUES (1.5, 'kavo', 1, DATE '2026-10-31', 'by-hand')")
+    for table in ("mart.market_overview", "raw.price_history"):
+        (stamp,) = [r.loaded_at for r in spark.table(table).collect()]
+        assert before - dt.timedelta(seconds=1) <= stamp <= dt.datetime.now()
+    names = {f"{t.namespace[0]}.{t.name}" for layer in ("raw", "cleaned", "mart") for t in spark.catalog.listTables(layer)}
+    assert len(names) == 8
