@@ -400,7 +400,42 @@ SELECT s.coin_id, count(*), CASE WHEN min(s.r) < max(s.r) AND min(m.r) < max(m.r
 FROM steps s JOIN steps m ON m.coin_id = 'bitcoin' AND m.price_date = s.price_date
 WHERE s.coin_id <> 'bitcoin' GROUP BY s.coin_id HAVING count(*) >= 2"""
 
+MARKET_INDEX_SQL = SUSPECT_MARKET_CAPS_SQL.replace("SELECT coin_id, price_date, price_usd, market_cap, price_usd * supply", """, suspect AS (
+SELECT coin_id, price_date, price_usd, market_cap, price_usd * supply""") + """),
+good AS (SELECT * FROM usable u WHERE market_cap > 0 AND NOT EXISTS (FROM suspect s WHERE s.coin_id = u.coin_id AND s.price_date = u.price_date)),
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-08-02', DATE '2026-10-31', INTERVAL 1 DAY)) AS DATE) AS date),
+present AS (
+  SELECT d.date, g.coin_id, arg_max(g.price_usd, g.price_date) AS price, arg_max(g.market_cap, g.price_date) AS cap
+  FROM days d JOIN good g ON g.price_date BETWEEN d.date - 6 AND d.date GROUP BY ALL),
+steps AS (
+  SELECT b.date, count(*) AS coins, sum(a.cap * (b.price / a.price)) / sum(a.cap) AS growth
+  FROM present a JOIN present b ON a.coin_id = b.coin_id AND a.date = b.date - 1 GROUP BY ALL)
+SELECT date, coalesce(coins, 0),
+       100 * product(CASE WHEN date > DATE '2026-08-03' THEN coalesce(growth, 1) ELSE 1 END) OVER (ORDER BY date)
+FROM days LEFT JOIN steps USING (date) WHERE date >= DATE '2026-08-03'"""
+
+PRICE_KNOWN_AT_QUOTE_SQL = """
+WITH quotes AS (SELECT DISTINCT src_pos, id, last_updated, current_price FROM market_quotes),
+known AS (
+  SELECT q.src_pos, arg_max({'date': p.date, 'price': p.price}, (p.date, p.loaded_at, p.src_pos)) AS last
+  FROM quotes q JOIN price_points p ON p.coin_id = q.id AND p.loaded_at <= q.last_updated
+  WHERE p.price > 0 AND isfinite(p.price) GROUP BY q.src_pos)
+SELECT src_pos, id, last_updated, current_price, last.date, last.price,
+       CASE WHEN isfinite(current_price) AND current_price <> 0 THEN current_price / last.price - 1 END
+FROM quotes LEFT JOIN known USING (src_pos)"""
+
+CLEANED_AS_KNOWN_SQL = """
+WITH versions AS (
+  SELECT *, CAST(last_updated AT TIME ZONE 'UTC' AS DATE) AS price_date FROM market_quotes
+  QUALIFY row_number() OVER (PARTITION BY id, price_date, loaded_at ORDER BY src_pos DESC) = 1)
+SELECT id, symbol, name, current_price, market_cap, total_volume, high_24h, low_24h, price_change_percentage_24h, price_date,
+       loaded_at, lead(loaded_at) OVER (PARTITION BY id, price_date ORDER BY loaded_at)
+FROM versions"""
+
 EXPECTED_SQL = {
+    "market_index": MARKET_INDEX_SQL,
+    "price_known_at_quote": PRICE_KNOWN_AT_QUOTE_SQL,
+    "cleaned_as_known": CLEANED_AS_KNOWN_SQL,
     "bitcoin_correlation": BITCOIN_CORRELATION_SQL,
     "daily_candles": DAILY_CANDLES_SQL,
     "max_drawdown": MAX_DRAWDOWN_SQL,

@@ -17,8 +17,9 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from .warehouse import RAW_HISTORY_TABLE, RAW_MARKET_TABLE, TableSpec, Warehouse, new_load_id, sql_name
+from .warehouse import RAW_HISTORY_TABLE, RAW_MARKET_TABLE, TableSpec, Warehouse, new_load_id, remove_folder, sql_name
 
 #: Rows of one merged file, about 256 MiB of quotes.
 ROWS_PER_FILE = 4_000_000
@@ -78,17 +79,20 @@ def _files(warehouse: Warehouse, table: TableSpec) -> dict:
 
 def _overwrite_day(warehouse: Warehouse, table: TableSpec, stage: str, merge_id: str, day, files: int) -> None:
     column = table.partition_names[0]
-    rows = warehouse.spark.read.parquet(stage).where(F.col(column).eqNullSafe(F.lit(day))).drop(column)
+    folder = f"{column}={'__HIVE_DEFAULT_PARTITION__' if day is None else day.isoformat()}"
+    kept = StructType([f for f in table.file_schema if f.name != column])
+    rows = warehouse.spark.read.schema(kept).parquet(f"{stage}/{folder}").withColumn("load_id", F.lit(merge_id))
     key = [c for c in table.sort_key if c != column]
-    rows = rows.withColumn("load_id", F.lit(merge_id)).repartitionByRange(files, *key).sortWithinPartitions(*key)
-    folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("load_id").parquet(f"{warehouse.path(table)}/{column}={folder}")
+    rows = rows.repartitionByRange(files, *key) if files > 1 else rows.coalesce(1)
+    rows = rows.sortWithinPartitions(*key)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("load_id").parquet(f"{warehouse.path(table)}/{folder}")
 
 
 def compact_table(warehouse: Warehouse, table: TableSpec) -> DataFrame:
     """Merge the loads of one raw table day by day and report ``table_name, day, row_count, loads, files_before, files_after``.
 
-    Days with a single file are left as they are.  No load may run meanwhile.  A
+    Days with a single file are left as they are.  No load may run meanwhile.  The stage is
+    removed at the end; that of a stopped merge stays in the warehouse's ``merges`` folder.  A
     streamed load that has to be repeated must be repeated before the merge, which
     ends the separate life of its rows.
     """
@@ -111,6 +115,7 @@ def compact_table(warehouse: Warehouse, table: TableSpec) -> DataFrame:
         with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
             list(pool.map(overwrite, held))
         _write_note(warehouse, table, merge_id, stage, finished=True)
+    remove_folder(warehouse.spark, stage)
     after = _files(warehouse, table)
     files = warehouse.spark.createDataFrame([(d, max(before.get(d, n), n), n) for d, n in after.items()], "day date, files_before long, files_after long")
     counts = warehouse.read_with_partitions(table).groupBy(F.col(day).alias("day")).agg(F.count("*").alias("row_count"), F.count_distinct("loaded_at").alias("loads"))

@@ -20,15 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, utc_date
+from ..operators.as_known import history_versions, market_versions
 from ..operators.marts import mart_market_overview, mart_portfolio, mart_price_change, mart_top_coins
 from ..operators.normalize import points_of, quotes_of, refused_objects_of, typed_items
 from ..operators.series import clean_market, clean_history, dedup_history, dedup_market, keep_newest
 from ..schemas import HISTORY_ENDPOINT, MARKETS_ENDPOINT, names
-from ..sources.landed import classify, fetched_on, once_per_response
+from ..sources.landed import classify, fetched_on, once_per_response, read_landed_lines
 from .checkpoints import shared_checkpoint_dir
 from .warehouse import (
     CLEANED_HISTORY_TABLE,
     CLEANED_MARKET_TABLE,
+    HISTORY_VERSIONS,
+    MARKET_VERSIONS,
     MARTS,
     RAW_HISTORY_TABLE,
     RAW_MARKET_TABLE,
@@ -116,6 +119,18 @@ def load_raw(
     return load_report(items)
 
 
+def load_json_lines(warehouse: Warehouse, path: str) -> DataFrame:
+    """Load JSON-lines text into raw as :func:`load_raw` does, and quarantine its broken lines.
+
+    Returns one row per line: the response's fields and whether the line was broken.
+    """
+    lines = read_landed_lines(warehouse.spark, path)
+    load_id = new_load_id()
+    load_raw(warehouse, lines.where("not broken").drop("broken", "line", "file"), load_id=load_id)
+    warehouse.quarantine(None, None, load_id, lines=lines.where("broken"))
+    return lines.drop("line", "file")
+
+
 def raw_row_counts(warehouse: Warehouse, load_id: str) -> dict[str, int]:
     """Rows that one load stored in each raw table; only that load's files are counted."""
     tables = (RAW_MARKET_TABLE, RAW_HISTORY_TABLE)
@@ -158,6 +173,12 @@ def rebuild_history_days(warehouse: Warehouse, start, end) -> None:
     warehouse.overwrite_days(CLEANED_HISTORY_TABLE, rows, day_range(start, end))
 
 
+def store_versions(warehouse: Warehouse, quotes: DataFrame, points: DataFrame) -> None:
+    """Write every version of the cleaned market and history rows, each with the time in which it held."""
+    warehouse.write_cleaned(MARKET_VERSIONS, market_versions(quotes))
+    warehouse.write_cleaned(HISTORY_VERSIONS, history_versions(points))
+
+
 def promote_fetch_days(warehouse: Warehouse, days: Iterable, history: bool = True) -> None:
     """Rebuild cleaned days from the raw rows fetched on the same day only.
 

@@ -41,6 +41,7 @@ from ..schemas import (
     RAW_HISTORY,
     RAW_MARKET,
     names,
+    versioned,
 )
 
 REJECTED_RESPONSES = StructType(
@@ -62,6 +63,8 @@ REJECTED_ELEMENTS = StructType(
     ]
 )
 
+BROKEN_LINES = StructType([StructField("file", StringType()), StructField("line", StringType())])
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -98,11 +101,14 @@ CLEANED_MARKET_TABLE = TableSpec(
 CLEANED_HISTORY_TABLE = TableSpec(
     "cleaned/price_history", CLEANED_HISTORY, (StructField("date", DateType()),), ("date", "coin_id")
 )
+MARKET_VERSIONS = TableSpec("cleaned/market_versions", versioned(CLEANED_MARKET), (StructField("price_date", DateType()),), ("price_date", "coin_id"))
+HISTORY_VERSIONS = TableSpec("cleaned/history_versions", versioned(CLEANED_HISTORY), (StructField("date", DateType()),), ("date", "coin_id"))
 MART_TOP_COINS = TableSpec("mart/top_coins", CLEANED_MARKET)
 MART_PORTFOLIO = TableSpec("mart/portfolio_5", PORTFOLIO)
 MART_PRICE_CHANGE = TableSpec("mart/price_change_pct", PRICE_CHANGE, (), ("coin_id", "date"))
 MART_MARKET_OVERVIEW = TableSpec("mart/market_overview", MARKET_OVERVIEW)
 QUARANTINE_RESPONSES = TableSpec("quarantine/responses", REJECTED_RESPONSES, (_LOAD,))
+QUARANTINE_LINES = TableSpec("quarantine/lines", BROKEN_LINES, (_LOAD,))
 QUARANTINE_ELEMENTS = TableSpec("quarantine/elements", REJECTED_ELEMENTS, (_LOAD,))
 
 MARTS = {
@@ -120,6 +126,7 @@ ALL_TABLES = (
     *MARTS.values(),
     QUARANTINE_RESPONSES,
     QUARANTINE_ELEMENTS,
+    QUARANTINE_LINES,
 )
 
 
@@ -155,6 +162,12 @@ def _make_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself, such as the stage of a job that is done."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -198,7 +211,7 @@ class Warehouse:
     def catalog(self) -> DataFrame:
         """Every declared table: layer, name, columns, file layout and current row count.
 
-        One row per table (ten rows); each count is a distributed count over
+        One row per table; each count is a distributed count over
         the table's files.
         """
         rows = []
@@ -365,9 +378,9 @@ class Warehouse:
         rows = self._clustered(rows.select(*table.columns), table)
         self._writer(rows, table).mode("overwrite").parquet(self.path(table))
 
-    def quarantine(self, responses: DataFrame | None, elements: DataFrame | None, load_id: str) -> None:
-        """Append rejected responses and elements under a load id (rewritten if the load is replayed)."""
-        for table, rows in ((QUARANTINE_RESPONSES, responses), (QUARANTINE_ELEMENTS, elements)):
+    def quarantine(self, responses: DataFrame | None, elements: DataFrame | None, load_id: str, lines: DataFrame | None = None) -> None:
+        """Append rejected responses, elements and unreadable lines under a load id (rewritten if the load is replayed)."""
+        for table, rows in ((QUARANTINE_RESPONSES, responses), (QUARANTINE_ELEMENTS, elements), (QUARANTINE_LINES, lines)):
             if rows is None:
                 continue
             tagged = rows.select(*table.columns).withColumn("load_id", F.lit(load_id))

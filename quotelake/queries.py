@@ -34,7 +34,7 @@ from .functions.columns import (
     to_long_or_zero as to_long_column,
     utc_date,
 )
-from .operators import feed_health, marts, normalize, risk, series
+from .operators import as_known, feed_health, market, marts, normalize, risk, series
 from .plans import jobs, repairs
 from .plans.warehouse import (
     CLEANED_HISTORY_TABLE,
@@ -43,6 +43,7 @@ from .plans.warehouse import (
     MART_PORTFOLIO,
     MART_PRICE_CHANGE,
     MART_TOP_COINS,
+    MARKET_VERSIONS,
     QUARANTINE_ELEMENTS,
     QUARANTINE_RESPONSES,
     RAW_HISTORY_TABLE,
@@ -427,6 +428,27 @@ def bitcoin_correlation(spark: SparkSession, tables_dir: str, as_of=AS_OF, days:
     return risk.bitcoin_correlation(series.cleaned_market_rows(quotes, ("coin_id", "price_date", "price_usd")))
 
 
+def market_index(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=HISTORY_END) -> DataFrame:
+    columns = ("coin_id", "price_date", "price_usd", "market_cap")
+    return market.market_index(series.cleaned_market_rows(market_quotes(spark, tables_dir), columns), start, end)
+
+
+def portfolio_backtest(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=HISTORY_END, amount: float = 100.0) -> DataFrame:
+    """The watchlist coins at their history prices, with gaps filled by quotes."""
+    return market.portfolio_backtest(fill_history_gaps(spark, tables_dir), WATCHLIST, start, end, amount)
+
+
+def price_known_at_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return as_known.price_known_at_quote(market_quotes(spark, tables_dir), price_points(spark, tables_dir))
+
+
+def cleaned_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of the cleaned market rows, stored in a warehouse beside those of the history."""
+    warehouse = _warehouse(spark, "versions")
+    jobs.store_versions(warehouse, market_quotes(spark, tables_dir), price_points(spark, tables_dir))
+    return warehouse.read(MARKET_VERSIONS)
+
+
 def _top_coins(spark, tables_dir) -> DataFrame:
     return marts.mart_top_coins(series.clean_market(market_quotes(spark, tables_dir)))
 
@@ -512,6 +534,7 @@ def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine are declared and empty).
     """
     warehouse = _warehouse(spark, "create-layers")
+    warehouse.create_layers()
     quotes, points = market_quotes(spark, tables_dir), price_points(spark, tables_dir)
     jobs.seed_raw(warehouse, quotes, points)
     jobs.seed_cleaned(warehouse, quotes, points)

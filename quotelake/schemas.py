@@ -135,6 +135,12 @@ MARKET_OVERVIEW = StructType(
 )
 
 
+def versioned(schema: StructType) -> StructType:
+    """``schema`` with the time in which a row held in place of its load time."""
+    kept = [f for f in schema.fields if f.name != "loaded_at"]
+    return StructType([*kept, StructField("valid_from", TimestampType()), StructField("valid_to", TimestampType())])
+
+
 def names(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields]
 

@@ -7,8 +7,8 @@ JSON objects whose ``prices`` is a list of ``[epoch_ms, price]`` pairs.
 
 Bodies are parsed once, to variants, which keep the JSON type of every value and
 all digits of a number; :mod:`quotelake.functions.columns` coerces them later.  A
-body that isn't one complete JSON value, or repeats a key within an object,
-counts as malformed.  Decoding is a narrow
+body that isn't one complete JSON value counts as malformed.  Of a key that an object
+repeats, the last value counts.  Decoding is a narrow
 transformation: it runs where the rows are and needs no shuffle.  A response
 can land more than once; copies share ``response_id`` and are removed only
 where a report counts each response once, and always after the body has been
@@ -41,6 +41,37 @@ def fetched_on(landed: DataFrame, day) -> DataFrame:
     return landed.where(on_utc_day("fetched_at", day))
 
 
+def with_parsed(rows: DataFrame, text: str | Column, name: str) -> DataFrame:
+    """``rows`` with the JSON of ``text`` as first item of a variant array ``name``, and whether it is one complete value as ``name_complete``.
+
+    The text is parsed with a marker behind it, so anything after its value is noticed.  Spark
+    refuses repeated keys unless its session setting allows them; it notes the setting
+    in the plan, so the setting is put back at once.
+    """
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = rows.sparkSession.conf.get(setting)
+    rows.sparkSession.conf.set(setting, "true")
+    try:
+        parsed = rows.withColumn(name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
+    finally:
+        rows.sparkSession.conf.set(setting, before)
+    ended = F.try_variant_get(name, "$[1]", "string").eqNullSafe("end")
+    return parsed.withColumn(f"{name}_complete", ended & F.try_variant_get(name, "$[2]", "variant").isNull())
+
+
+def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Landed responses from JSON-lines text: the envelope's columns, ``broken``, and the ``line`` and ``file`` they come from.
+
+    A line that isn't one complete JSON object is ``broken`` and gives nulls for the whole
+    envelope, so an interrupted write never loads in part.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    parsed = with_parsed(lines, "line", "_parsed")
+    whole = F.col("_parsed_complete") & F.try_variant_get("_parsed", "$[0]", OBJECT_TYPE).isNotNull()
+    fields = [F.when(whole, F.try_variant_get("_parsed", f"$[0].{f.name}", f.dataType.simpleString())).alias(f.name) for f in ENVELOPE]
+    return parsed.select(*fields, (~whole).alias("broken"), "line", "file")
+
+
 def with_decoded_body(landed: DataFrame) -> DataFrame:
     """Add ``elements`` (snapshot array items) and ``prices`` (history pairs), both arrays of variants.
 
@@ -48,16 +79,13 @@ def with_decoded_body(landed: DataFrame) -> DataFrame:
     ``markets`` response; ``prices`` is null unless the body is a complete JSON
     object of a ``market_chart`` response holding a ``prices`` array.
     ``is_object`` tells whether a history body is a complete JSON object.
-    The body is parsed as the first item of an array that ends with a marker,
-    so text behind its value is noticed.  Filtering on the new columns would
-    parse each body again; callers filter after exploding or aggregating.
+    Filtering on the new columns would parse each body again; callers filter after
+    exploding or aggregating.
     """
     is_markets = F.col("endpoint") == MARKETS_ENDPOINT
     is_history = F.col("endpoint") == HISTORY_ENDPOINT
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
-    parsed = landed.select("*", F.when(is_markets | is_history, wrapped).alias("_parsed"))
-    ended = F.try_variant_get("_parsed", "$[1]", "string").eqNullSafe("end")
-    complete = ended & F.try_variant_get("_parsed", "$[2]", "variant").isNull()
+    parsed = with_parsed(landed, F.when(is_markets | is_history, F.col("body")), "_parsed")
+    complete = F.col("_parsed_complete")
     return parsed.select(
         *landed.columns,
         F.when(is_markets & complete, F.try_variant_get("_parsed", "$[0]", ARRAY_TYPE)).alias("elements"),

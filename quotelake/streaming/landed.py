@@ -68,7 +68,7 @@ def refresh_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None
         refresh_marts(warehouse, newest["price_date"], dt.datetime.fromtimestamp(newest["loaded"], dt.timezone.utc))
 
 
-def _run(
+def run_available(
     spark: SparkSession,
     landing_path: str,
     checkpoint_path: str,
@@ -76,6 +76,7 @@ def _run(
     max_files_per_trigger: int,
     name: str,
 ) -> None:
+    """Hand every file landed since the last run to ``handler(batch, batch_id)``, then stop."""
     query = (
         read_landing(spark, landing_path, max_files_per_trigger)
         .writeStream.queryName(name)
@@ -97,7 +98,7 @@ def stream_to_raw(
     max_files_per_trigger: int = 64,
 ) -> None:
     """Process every file landed since the last run into the raw tables, then stop."""
-    _run(
+    run_available(
         spark,
         landing_path,
         checkpoint_path,
@@ -115,7 +116,7 @@ def stream_refresh(
     max_files_per_trigger: int = 64,
 ) -> None:
     """The recurring load: every file landed since the last run, through raw, cleaned and marts."""
-    _run(
+    run_available(
         spark,
         landing_path,
         checkpoint_path,

@@ -30,7 +30,6 @@ def _classified(spark, endpoint: str, *bodies: str | None):
         ("markets", '[{"id":"a"}][1]'),
         ("markets", "[{'id':'a'}]"),
         ("markets", '[{"id":"a"}],"end"'),
-        ("markets", '[{"id":"a","id":"b"}]'),
         ("markets", '"[]"'),
         ("markets", "NaN"),
         ("markets", None),
@@ -91,3 +90,23 @@ def test_a_late_batch_leaves_the_marts_on_the_newest_day(spark, small_dir, tmp_p
         marts = (tables.MART_TOP_COINS, tables.MART_PORTFOLIO, tables.MART_PRICE_CHANGE, tables.MART_MARKET_OVERVIEW)
         found.append([sorted(map(str, warehouse.read(mart).collect())) for mart in marts])
     assert found[0] == found[1] and len(found[0][3]) == 1
+
+
+def test_of_a_repeated_key_the_last_value_counts(spark):
+    body = '[{"id":"a","current_price":1,"id":"b"},{"id":"c"}]'
+    rows = landing.snapshot_elements(_classified(spark, "markets", body)).orderBy("position").collect()
+    assert [(r["id"], r["present"]) for r in rows] == [("b", ["id", "current_price"]), ("c", ["id"])]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_only_complete_lines_are_read(spark, tmp_path):
+    # Lines made up for the test, some of them damaged on purpose.
+    lines = ['{"response_id":1,"body":"x\\n\\u2028é","status":200,"fetched_at":"2026-10-31T09:00:00.123456Z"}', '{"response_id":2,"status":200', '{"response_id":3} {}', "[4]", "", '{"extra":5,"endpoint":"markets"}']
+    (tmp_path / "landed.jsonl").write_text("\n".join(lines) + "\n")
+    rows = landing.read_landed_lines(spark, str(tmp_path)).collect()
+    assert [r.line for r in rows] == lines and all(r.file.endswith("landed.jsonl") for r in rows)
+    assert [r.broken for r in rows] == [False, True, True, True, True, False]
+    assert all(set(tuple(r)[:7]) == {None} for r in rows if r.broken)
+    first, last = rows[0], rows[-1]
+    assert (first.response_id, first.body, first.status, first.fetched_at) == (1, "x\n\u2028é", 200, dt.datetime(2026, 10, 31, 9, 0, 0, 123456))
+    assert (last.response_id, last.endpoint) == (None, "markets")

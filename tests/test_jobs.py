@@ -16,6 +16,7 @@ from quotelake.plans.warehouse import (
     CLEANED_HISTORY_TABLE,
     CLEANED_MARKET_TABLE,
     MARTS,
+    QUARANTINE_LINES,
     QUARANTINE_RESPONSES,
     RAW_HISTORY_TABLE,
     RAW_MARKET_TABLE,
@@ -192,7 +193,7 @@ def test_create_layers_declares_every_table_and_seeds_raw_and_cleaned(spark, tab
         ("mart", "price_change_pct"),
         ("mart", "market_overview"),
         ("quarantine", "responses"),
-        ("quarantine", "elements"),
+        ("quarantine", "elements"), ("quarantine", "lines"),
     }
     assert got[("raw", "market_data")]["row_count"] == len(quotes)
     assert got[("raw", "price_history")]["row_count"] == len(points)
@@ -277,3 +278,18 @@ def test_inserts_by_sql_are_stamped_with_their_time(spark):
         assert before - dt.timedelta(seconds=1) <= stamp <= dt.datetime.now()
     names = {f"{t.namespace[0]}.{t.name}" for layer in ("raw", "cleaned", "mart") for t in spark.catalog.listTables(layer)}
     assert len(names) == 8
+
+
+def test_text_lines_load_like_parquet_and_broken_ones_go_to_quarantine(spark, tables, tmp_path):
+    landed = q.landed_responses(spark, tables)
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "timeZone": "UTC"}
+    landed.select(F.to_json(F.struct("*"), options)).write.option("lineSep", "\n").text(f"{tmp_path}/lines")
+    # A line cut short, made up for the test.
+    (tmp_path / "lines" / "cut.txt").write_text('{"response_id": 7, "status"\n')
+    warehouse, other = Warehouse.fresh(spark, "lines"), Warehouse.fresh(spark, "parquet")
+    read = jobs.load_json_lines(warehouse, f"{tmp_path}/lines")
+    assert read.where("not broken").drop("broken").exceptAll(landed).isEmpty() and read.count() == landed.count() + 1
+    jobs.load_raw(other, landed)
+    for table in (RAW_MARKET_TABLE, RAW_HISTORY_TABLE, QUARANTINE_RESPONSES):
+        assert rows(warehouse.read(table)) == rows(other.read(table))
+    assert [r.line for r in warehouse.read(QUARANTINE_LINES).collect()] == ['{"response_id": 7, "status"']
