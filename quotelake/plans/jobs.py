@@ -14,9 +14,12 @@ after a single run.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, utc_date
@@ -39,6 +42,7 @@ from .warehouse import (
     Warehouse,
     day_range,
     new_load_id,
+    written_rows,
 )
 
 
@@ -110,15 +114,24 @@ def load_raw(
         if missing:
             raise NoUsableResponse(f"no accepted response for: {', '.join(sorted(missing))}")
     write = warehouse.rewrite_raw_load if replayable else warehouse.append_raw
-    write(RAW_MARKET_TABLE, quotes_of(items.where(F.col("kind") == "quote")), load_id)
-    write(RAW_HISTORY_TABLE, points_of(items.where(F.col("kind") == "point")), load_id)
     responses = items.withColumn("reason", F.col("response_reason"))
-    warehouse.quarantine(rejected_responses(responses), refused_objects_of(items.where(F.col("kind") == "refused")), load_id)
-    for table, rows in raw_row_counts(warehouse, load_id).items():
-        log.info("load %s appended %d rows to %s", load_id, rows, table)
+    quotes, points = Observation(), Observation()
+    at_once(
+        lambda: write(RAW_MARKET_TABLE, quotes_of(items.where(F.col("kind") == "quote")), load_id, written=quotes),
+        lambda: write(RAW_HISTORY_TABLE, points_of(items.where(F.col("kind") == "point")), load_id, written=points),
+        lambda: warehouse.quarantine(rejected_responses(responses), None, load_id),
+        lambda: warehouse.quarantine(None, refused_objects_of(items.where(F.col("kind") == "refused")), load_id),
+    )
+    log.info("load %s appended %d quotes and %d history points", load_id, written_rows(quotes), written_rows(points))
     return load_report(items)
 
 
+def at_once(*writes: Callable[[], Any]) -> list:
+    """Run writes to different tables side by side, so that small ones don't wait for each other; give their results."""
+    with ThreadPoolExecutor(max(1, len(writes))) as pool:
+        return [done.result() for done in [pool.submit(write) for write in writes]]
+
+
 def load_json_lines(warehouse: Warehouse, path: str) -> DataFrame:
     """Load JSON-lines text into raw as :func:`load_raw` does, and quarantine its broken lines.
 
@@ -131,12 +144,6 @@ def load_json_lines(warehouse: Warehouse, path: str) -> DataFrame:
     return lines.drop("line", "file")
 
 
-def raw_row_counts(warehouse: Warehouse, load_id: str) -> dict[str, int]:
-    """Rows that one load stored in each raw table; only that load's files are counted."""
-    tables = (RAW_MARKET_TABLE, RAW_HISTORY_TABLE)
-    return {t.folder: warehouse.read_with_partitions(t).where(F.col("load_id") == load_id).count() for t in tables}
-
-
 # ------------------------------------------------------------ cleaned layer
 
 
@@ -255,10 +262,9 @@ def mart_results(warehouse: Warehouse, as_of, run_ts) -> dict[str, DataFrame]:
 
 def refresh_marts(warehouse: Warehouse, as_of, run_ts) -> DataFrame:
     """Overwrite the four marts from the cleaned tables and report each mart's row count."""
-    for name, rows in mart_results(warehouse, as_of, run_ts).items():
-        warehouse.overwrite_mart(MARTS[name], rows)
-    counts = [(name, warehouse.read(table).count()) for name, table in MARTS.items()]
-    return warehouse.spark.createDataFrame(counts, "mart_name string, row_count bigint")
+    marts = mart_results(warehouse, as_of, run_ts)
+    counts = at_once(*[partial(warehouse.overwrite_mart, MARTS[name], rows) for name, rows in marts.items()])
+    return warehouse.spark.createDataFrame(list(zip(marts, counts, strict=True)), "mart_name string, row_count bigint")
 
 
 # --------------------------------------------------------------- daily jobs
@@ -280,8 +286,7 @@ def refresh_day(warehouse: Warehouse, landed: DataFrame, as_of, run_ts) -> DataF
     day stay in raw), then rebuilds the four marts in full.
     """
     load_day(warehouse, landed, as_of)
-    promote_market_day(warehouse, as_of)
-    promote_history_day(warehouse, as_of)
+    at_once(lambda: promote_market_day(warehouse, as_of), lambda: promote_history_day(warehouse, as_of))
     refresh_marts(warehouse, as_of, run_ts)
     return warehouse.read_days(CLEANED_MARKET_TABLE, as_of, as_of)
 
@@ -303,15 +308,15 @@ def rebuild_history_range(warehouse: Warehouse, start, end, run_ts) -> DataFrame
 
 def seed_raw(warehouse: Warehouse, market_quotes: DataFrame | None, price_points: DataFrame | None) -> None:
     """Fill empty raw tables with stored raw rows (one load each)."""
-    if market_quotes is not None:
-        warehouse.append_raw(RAW_MARKET_TABLE, market_quotes.select(*names(RAW_MARKET_TABLE.schema)))
-    if price_points is not None:
-        warehouse.append_raw(RAW_HISTORY_TABLE, price_points.select(*names(RAW_HISTORY_TABLE.schema)))
+    given = ((RAW_MARKET_TABLE, market_quotes), (RAW_HISTORY_TABLE, price_points))
+    at_once(*[partial(warehouse.append_raw, table, rows) for table, rows in given if rows is not None])
 
 
 def seed_cleaned(warehouse: Warehouse, market_quotes: DataFrame | None, price_points: DataFrame | None) -> None:
     """Fill the cleaned tables with the deduplicated rows of stored raw rows."""
+    writes = []
     if market_quotes is not None:
-        warehouse.write_cleaned(CLEANED_MARKET_TABLE, dedup_market(clean_market(market_quotes)))
+        writes.append(partial(warehouse.write_cleaned, CLEANED_MARKET_TABLE, dedup_market(clean_market(market_quotes))))
     if price_points is not None:
-        warehouse.write_cleaned(CLEANED_HISTORY_TABLE, dedup_history(clean_history(price_points)))
+        writes.append(partial(warehouse.write_cleaned, CLEANED_HISTORY_TABLE, dedup_history(clean_history(price_points))))
+    at_once(*writes)

@@ -168,6 +168,11 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def written_rows(written: Observation) -> int:
+    """The rows that a finished write has counted; a plan found empty counts nothing."""
+    return written.get.get("rows") or 0
+
+
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -282,8 +287,8 @@ class Warehouse:
 
     # --------------------------------------------------------------- write
 
-    def _writer(self, rows: DataFrame, table: TableSpec, rebalance: bool = False):
-        """A Parquet writer in the table's file layout.
+    def _writer(self, rows: DataFrame, table: TableSpec, rebalance: bool = False, written: Observation | None = None):
+        """A Parquet writer in the table's file layout; ``written`` counts its ``rows``.
 
         With ``rebalance`` the rows are first grouped by partition values with
         a rebalance hint: adaptive execution splits a day that is too large
@@ -295,6 +300,8 @@ class Warehouse:
         if rebalance and table.partition_names:
             ordered = ordered.hint("rebalance", *table.partition_names)
             ordered = ordered.sortWithinPartitions(*table.partition_names, *table.sort_key)
+        if written is not None:
+            ordered = ordered.observe(written, F.count(F.lit(1)).alias("rows"))
         writer = ordered.write.format("parquet")
         if table.partition_names:
             writer = writer.partitionBy(*table.partition_names)
@@ -312,15 +319,15 @@ class Warehouse:
             rows = rows.withColumn("day", utc_date("last_updated"))
         return rows.withColumn("load_id", F.lit(load_id))
 
-    def append_raw(self, table: TableSpec, rows: DataFrame, load_id: str | None = None) -> str:
+    def append_raw(self, table: TableSpec, rows: DataFrame, load_id: str | None = None, written: Observation | None = None) -> str:
         """Append rows to a raw table as one load; returns the load id."""
         load_id = load_id or new_load_id()
-        self._writer(self._raw_rows(rows, table, load_id), table, rebalance=True).mode("append").parquet(self.path(table))
+        self._writer(self._raw_rows(rows, table, load_id), table, rebalance=True, written=written).mode("append").parquet(self.path(table))
         return load_id
 
-    def rewrite_raw_load(self, table: TableSpec, rows: DataFrame, load_id: str) -> None:
+    def rewrite_raw_load(self, table: TableSpec, rows: DataFrame, load_id: str, written: Observation | None = None) -> None:
         """Write one load so that writing it again replaces it: a replay neither loses nor repeats rows."""
-        writer = self._writer(self._raw_rows(rows, table, load_id), table, rebalance=True)
+        writer = self._writer(self._raw_rows(rows, table, load_id), table, rebalance=True, written=written)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
 
     def append_raw_market(self, rows: DataFrame, load_id: str | None = None) -> str:
@@ -373,10 +380,12 @@ class Warehouse:
         """Overwrite a whole cleaned table, partitioned by day and clustered by coin inside each day."""
         self._writer(self._clustered(rows, table), table).mode("overwrite").parquet(self.path(table))
 
-    def overwrite_mart(self, table: TableSpec, rows: DataFrame) -> None:
-        """Replace the whole contents of a mart."""
+    def overwrite_mart(self, table: TableSpec, rows: DataFrame) -> int:
+        """Replace the whole contents of a mart; returns its number of rows."""
+        written = Observation()
         rows = self._clustered(rows.select(*table.columns), table)
-        self._writer(rows, table).mode("overwrite").parquet(self.path(table))
+        self._writer(rows, table, written=written).mode("overwrite").parquet(self.path(table))
+        return written_rows(written)
 
     def quarantine(self, responses: DataFrame | None, elements: DataFrame | None, load_id: str, lines: DataFrame | None = None) -> None:
         """Append rejected responses, elements and unreadable lines under a load id (rewritten if the load is replayed)."""

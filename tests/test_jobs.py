@@ -251,7 +251,8 @@ def test_load_counts_every_landing_once(spark, tables, landed):
     jobs.load_raw(warehouse, q.landed_responses(spark, tables), load_id="first")
     jobs.load_raw(warehouse, q.landed_responses(spark, tables), load_id="second")
     want = {"raw/market_data": len(pp.normalize_market(landed)), "raw/price_history": len(pp.normalize_history(landed))}
-    assert jobs.raw_row_counts(warehouse, "first") == jobs.raw_row_counts(warehouse, "second") == want
+    loaded = lambda load: {t.folder: warehouse.read_with_partitions(t).where(F.col("load_id") == load).count() for t in (RAW_MARKET_TABLE, RAW_HISTORY_TABLE)}
+    assert loaded("first") == loaded("second") == want
 
 
 @pytest.mark.parametrize(
