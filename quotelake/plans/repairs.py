@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from ..functions.columns import timestamp_literal, utc_date
 from ..operators.marts import mart_price_change
 from ..operators.series import clean_history, clean_market, dedup_history, dedup_market
 from .checkpoints import shared_checkpoint_dir
-from .jobs import load_raw, refresh_marts, upsert_cleaned_history
+from .jobs import at_once, load_raw, refresh_marts, upsert_cleaned_history
 from .warehouse import CLEANED_HISTORY_TABLE, CLEANED_MARKET_TABLE, MARTS, RAW_HISTORY_TABLE, RAW_MARKET_TABLE, Warehouse, sql_name
 
 
@@ -63,6 +63,11 @@ def repair_cleaned_days(warehouse: Warehouse, as_of, run_ts) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def rebuild_cleaned(warehouse: Warehouse) -> None:
+    """Write both cleaned tables anew from every day of raw."""
+    at_once(*[partial(warehouse.write_cleaned, table, promoted(warehouse.read(raw))) for table, raw, promoted in _PROMOTIONS])
+
+
 def fill_history_gaps(warehouse: Warehouse, run_ts) -> DataFrame:
     """Give coins without a price in the history the price of that day's quote; returns the cleaned history.
 
@@ -93,8 +98,7 @@ def restore_warehouse(warehouse: Warehouse, landed: DataFrame, as_of, run_ts) ->
     coins and days.
     """
     load_raw(warehouse, landed)
-    for table, raw, promoted in _PROMOTIONS:
-        warehouse.write_cleaned(table, promoted(warehouse.read(raw)))
+    rebuild_cleaned(warehouse)
     refresh_marts(warehouse, as_of, run_ts)
     warehouse.publish()
     keys = {
