@@ -30,6 +30,10 @@ TABLE_BITS = 17
 EPOCHS = 8
 #: Documents whose best language holds less than this share of their bytes are rejected from a corpus.
 LEAST_SHARE = 0.3
+#: A trigram is known if the training texts hold it this often.
+KNOWN_FROM = 2
+#: Known trigrams that every text gets besides its own, so that a few odd words don't reject a short one.
+GIVEN = 50
 
 _WORD = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 _FOLD = np.frombuffer(LOWER, np.uint8).astype(np.uint32)
@@ -37,11 +41,13 @@ _LETTER = r"\p{L}"
 
 
 class LanguageModel(NamedTuple):
-    """Languages, feature weights (table x languages) and log transitions."""
+    """Languages, feature weights (table x languages), log transitions, known trigrams, and the least share of them in a known language."""
 
     languages: list[str]
     weights: np.ndarray
     transition: np.ndarray
+    known: np.ndarray
+    least_known: float
 
 
 def _slot(values: np.ndarray, salt: int) -> np.ndarray:
@@ -88,14 +94,14 @@ def train(sample: pd.DataFrame) -> LanguageModel:
     """
     languages = sorted(sample["lang"].unique())
     if not languages:
-        return LanguageModel([], np.zeros((1 << TABLE_BITS, 0), np.float32), np.zeros((0, 0)))
+        return LanguageModel([], np.zeros((1 << TABLE_BITS, 0), np.float32), np.zeros((0, 0)), np.zeros(1 << TABLE_BITS, bool), 0.0)
     data, offsets = utf8(pa.array(sample["text"]))
     starts, ends = word_ranges(data, offsets, _WORD)
     labels = len(languages)
     weights = np.zeros((1 << TABLE_BITS, labels), np.float32, order="F")
     transition = np.where(np.eye(labels, dtype=bool), 0.0, -3.0)
     if not len(starts):
-        return LanguageModel(languages, weights, transition)
+        return LanguageModel(languages, weights, transition, np.zeros(1 << TABLE_BITS, bool), 0.0)
     document = np.searchsorted(offsets, starts, "right") - 1
     own = np.searchsorted(languages, sample["lang"].to_numpy())[document]
     first = np.append(True, document[1:] != document[:-1])
@@ -117,7 +123,25 @@ def train(sample: pd.DataFrame) -> LanguageModel:
         slope = target - chain.marginals if epoch else target - 1.0 / labels
         for label in range(labels):
             weights[:, label] += 0.3 * scale * np.bincount(rows, slope[words, label], len(weights))
-    return LanguageModel(languages, weights, transition)
+    # How much of a text is known in a language that others taught: the lowest share among every fifth text.
+    apart = document[word_of] % 5 == 0
+    taught = np.bincount(grams[~apart], minlength=len(weights)) >= KNOWN_FROM
+    shares = known_share(data, starts, ends, document, len(sample), taught)[np.unique(document[document % 5 == 0])]
+    known = np.bincount(grams, minlength=len(weights)) >= KNOWN_FROM
+    return LanguageModel(languages, weights, transition, known, 0.9 * float(shares.min(initial=1.0)))
+
+
+def known_share(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, document: np.ndarray, documents: int, known: np.ndarray) -> np.ndarray:
+    """The share of each document's trigrams that are ``known``, with :data:`GIVEN` more."""
+    found = np.zeros(len(starts))
+    at = 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + BLOCK, "right")))
+        grams, first, _ = _features(data, starts[at:to], ends[at:to])
+        total = np.append(0, np.cumsum(known[grams]))
+        found[at:to] = total[ends[at:to] - starts[at]] - total[first]
+        at = to
+    return (np.bincount(document, found, documents) + GIVEN) / (np.bincount(document, ends - starts, documents) + GIVEN)
 
 
 def language_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
@@ -161,10 +185,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel, least_share: float = LEAST_SHARE) -> DataFrame:
-    """The rows of ``docs`` of which one language holds at least ``least_share``, with all their columns."""
+    """The rows of ``docs`` in one of the model's languages, with all their columns.
+
+    One language must hold at least ``least_share`` of a text, and the text must be made of letter
+    sequences that the model knows about as well as those of its own languages.  Null
+    and empty texts and those without letters go.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def known(texts: pa.Array) -> pa.Array:
-        return pa.array(language_shares(texts, shared.value).max(axis=1, initial=0.0) >= least_share)
+        clear = language_shares(texts, shared.value).max(axis=1, initial=0.0) >= least_share
+        data, offsets = utf8(texts)
+        starts, ends = word_ranges(data, offsets, _WORD)
+        document = np.searchsorted(offsets, starts, "right") - 1
+        return pa.array(clear & (known_share(data, starts, ends, document, len(texts), shared.value.known) >= shared.value.least_known))
 
     return keep_rows(docs.where(F.col("text").rlike(_LETTER)), known)

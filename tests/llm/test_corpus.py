@@ -73,6 +73,29 @@ def test_pipeline_keeps_one_clean_document_of_each_group(spark, small_dir):
     assert all(r.n_tokens == len(r.ids) for r in rows)
 
 
+def test_other_languages_go_and_clean_documents_stay(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    # Texts in languages that the corpus doesn't label, put in for the test.
+    other = [
+        (-1, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. " * 5),
+        (-2, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. " * 5),
+        (-3, "Все люди рождаются свободными и равными в своем достоинстве и правах. " * 5),
+        (-4, None),
+        (-5, "12 !"),
+    ]
+    mixed = docs.unionByName(spark.createDataFrame(other, "doc_id long, text string"), allowMissingColumns=True)
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, mixed, small_dir).select("doc_id").collect()}
+    lettered = {r.doc_id for r in docs.where("text rlike '[a-z]'").select("doc_id").collect()}
+    assert min(kept) >= 0 and len(lettered - kept) <= 2
+
+
+def test_pseudonyms_depend_on_the_key(spark, strange_dir):
+    # A card number made up for the test.
+    docs = spark.createDataFrame([(1, "Card 4111 1111 1111 1111.")], "doc_id long, text string")
+    texts = [corpus_pipeline.pseudonymous(spark, docs, strange_dir, key=key).first().text for key in (b"one", b"two", b"one")]
+    assert texts[0] == texts[2] != texts[1]
+
+
 def _held_out(spark, small_dir, found, label):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     return found.where("held_out").join(labels, "doc_id").select("score", "predicted", label).toPandas()
