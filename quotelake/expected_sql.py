@@ -432,7 +432,20 @@ SELECT id, symbol, name, current_price, market_cap, total_volume, high_24h, low_
        loaded_at, lead(loaded_at) OVER (PARTITION BY id, price_date ORDER BY loaded_at)
 FROM versions"""
 
+PERIOD_CANDLES_SQL = """
+WITH quotes AS (
+  SELECT DISTINCT id, current_price, last_updated, loaded_at, src_pos, CAST(last_updated AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM market_quotes WHERE current_price > 0 AND isfinite(current_price)),
+periods AS (
+  SELECT *, 'day' AS period, day AS start FROM quotes
+  UNION ALL SELECT *, 'week', date_trunc('week', day) FROM quotes
+  UNION ALL SELECT *, 'month', date_trunc('month', day) FROM quotes)
+SELECT id, period, CAST(start AS DATE), arg_min(current_price, (last_updated, loaded_at, src_pos)), max(current_price), min(current_price),
+       arg_max(current_price, (last_updated, loaded_at, src_pos)), count(*)
+FROM periods GROUP BY id, period, start"""
+
 EXPECTED_SQL = {
+    "period_candles": PERIOD_CANDLES_SQL,
     "market_index": MARKET_INDEX_SQL,
     "price_known_at_quote": PRICE_KNOWN_AT_QUOTE_SQL,
     "cleaned_as_known": CLEANED_AS_KNOWN_SQL,

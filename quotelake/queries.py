@@ -34,7 +34,7 @@ from .functions.columns import (
     to_long_or_zero as to_long_column,
     utc_date,
 )
-from .operators import as_known, feed_health, market, marts, normalize, risk, series
+from .operators import as_known, breaks, feed_health, market, marts, normalize, periods, risk, series
 from .plans import jobs, repairs
 from .plans.warehouse import (
     CLEANED_HISTORY_TABLE,
@@ -50,6 +50,7 @@ from .plans.warehouse import (
     RAW_MARKET_TABLE,
     TableSpec,
     Warehouse,
+    new_folder,
     new_load_id,
 )
 from .schemas import CLEANED_MARKET, PORTFOLIO_COLUMNS, RAW_HISTORY, RAW_MARKET, WATCHLIST, names
@@ -428,6 +429,21 @@ def bitcoin_correlation(spark: SparkSession, tables_dir: str, as_of=AS_OF, days:
     return risk.bitcoin_correlation(series.cleaned_market_rows(quotes, ("coin_id", "price_date", "price_usd")))
 
 
+def period_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.period_candles(market_quotes(spark, tables_dir))
+
+
+def coins_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct coins over 1, 7 and 30 days, from sketches that are stored once per day."""
+    folder = new_folder(spark, "coin-sketches")
+    periods.daily_coin_sketches(market_quotes(spark, tables_dir)).write.parquet(folder)
+    return periods.coins_in_period(spark.read.parquet(folder))
+
+
+def price_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breaks.price_breaks(_cleaned_history(spark, tables_dir))
+
+
 def market_index(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=HISTORY_END) -> DataFrame:
     columns = ("coin_id", "price_date", "price_usd", "market_cap")
     return market.market_index(series.cleaned_market_rows(market_quotes(spark, tables_dir), columns), start, end)
