@@ -153,7 +153,7 @@ def _true_distances(placed: DataFrame, count: int) -> np.ndarray:
     true = _ranked(placed.select("vec_id", "vector").mapInArrow(search, _FOUND), count)
     home = {r.vec_id: r.blocks for r in sample}
     found = true.join(placed.select("vec_id", "blocks"), "vec_id").where("vec_id <> query_id").select("query_id", "blocks").collect()
-    return np.abs(np.array([np.subtract(r.blocks, home[r.query_id]) for r in found]).reshape(len(found), -1))
+    return np.abs(np.array([np.subtract(r.blocks, home[r.query_id]) for r in found]).reshape(len(found), CURVES))
 
 
 def _search(placed: DataFrame, curves: int, side: int, blocks: int, count: int) -> DataFrame:
