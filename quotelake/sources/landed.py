@@ -41,8 +41,8 @@ def fetched_on(landed: DataFrame, day) -> DataFrame:
     return landed.where(on_utc_day("fetched_at", day))
 
 
-def with_parsed(rows: DataFrame, text: str | Column, name: str) -> DataFrame:
-    """``rows`` with the JSON of ``text`` as first item of a variant array ``name``, and whether it is one complete value as ``name_complete``.
+def with_parsed(rows: DataFrame, text: str, name: str, only: Column | bool = True) -> DataFrame:
+    """``rows`` with the JSON of ``text``, where ``only`` holds, as first item of a variant array ``name``, and whether it is one complete value as ``name_complete``.
 
     The text is parsed with a marker behind it, so anything after its value is noticed.  Spark
     refuses repeated keys unless its session setting allows them; it notes the setting
@@ -52,7 +52,8 @@ def with_parsed(rows: DataFrame, text: str | Column, name: str) -> DataFrame:
     before = rows.sparkSession.conf.get(setting)
     rows.sparkSession.conf.set(setting, "true")
     try:
-        parsed = rows.withColumn(name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
+        wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+        parsed = rows.withColumn(name, F.when(F.lit(True) if only is True else only, wrapped))
     finally:
         rows.sparkSession.conf.set(setting, before)
     ended = F.try_variant_get(name, "$[1]", "string").eqNullSafe("end")
@@ -84,7 +85,7 @@ def with_decoded_body(landed: DataFrame) -> DataFrame:
     """
     is_markets = F.col("endpoint") == MARKETS_ENDPOINT
     is_history = F.col("endpoint") == HISTORY_ENDPOINT
-    parsed = with_parsed(landed, F.when(is_markets | is_history, F.col("body")), "_parsed")
+    parsed = with_parsed(landed, "body", "_parsed", only=is_markets | is_history)
     complete = F.col("_parsed_complete")
     return parsed.select(
         *landed.columns,
