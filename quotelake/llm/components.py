@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import gc
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.plans.checkpoints import shared_checkpoint_dir
@@ -13,6 +15,16 @@ def _rank(column: str, turn: int) -> Column:
     return F.col(column) if turn < 2 else F.xxhash64(F.col(column), F.lit(turn))
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files and checkpoints that no DataFrame needs any more.
+
+    It does so when the driver collects its garbage, which a driver with free memory puts off while a job
+    of many steps goes on to fill the disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every vertex of ``edges (a, b)``; component is the smallest id in it.
 
@@ -45,6 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .checkpoint()
         )
         turn += 1
+        release_finished_steps(edges.sparkSession)
     joined = joined.checkpoint()
     smallest = joined.groupBy("at").agg(F.min("id").alias("component"))
     return joined.join(smallest, "at").select("id", "component")

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.components import connected_components
+from quotelake.llm.components import connected_components, release_finished_steps
 from quotelake.llm.rows import slices
 from quotelake.llm.text import hashed_words, mix
 from quotelake.plans.checkpoints import broadcast_if_small, shared_checkpoint_dir
@@ -283,6 +283,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     families = candidate_families(classes, percent / 100)
     families = families.join(classes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id")
+    release_finished_steps(docs.sparkSession)
     linked = confirmed_components(docs, families, shingle_words, percent)
     copied = classes.where("copies > 1").select("set_key", F.col("id").alias("class_id"))
     return (
