@@ -1,16 +1,17 @@
-"""Training samples and the toxicity network, on texts made up for the test."""
+"""Training texts and the toxicity network, on texts made up for the test."""
 
 from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 from quotelake.llm import toxicity
-from quotelake.llm.sample import labelled_sample
+from quotelake.llm.sample import labelled_sample, labelled_texts
 
 
 def test_samples_hold_whole_texts_once_and_ignore_partitions(spark):
@@ -26,6 +27,15 @@ def test_samples_hold_whole_texts_once_and_ignore_partitions(spark):
     assert [(len(t), y) for t, y in labelled_sample(docs, "toxic", 5, labels=labels).itertuples(index=False)] == [(6, 0), (len(rows[3][1]), 1)]
 
 
+def test_labelled_texts_are_all_there_once(spark):
+    rows = [(i, f"text {i % 400}" + " long" * 30_000 * (i == 3), "en") for i in range(500)] + [(600, None, "en"), (601, "", "en"), (None, "no id", "en")]
+    labels = [(i, i % 2) for i in range(0, 602, 3)] + [(3, 0), (9, None), (999, 1), (None, 1)]
+    docs, known = spark.createDataFrame(rows + rows[:9], "doc_id long, text string, lang string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    text = {i: t for i, t, _ in rows if i is not None and t}
+    found = labelled_texts(docs, "toxic", known, "lang").select("text", "toxic", "lang").collect()
+    assert sorted(map(tuple, found)) == sorted({(text[i], y, "en") for i, y in labels if i in text and y is not None})
+
+
 def _texts(count: int, seed: int) -> pd.DataFrame:
     """Toxic texts hold one of a few bad words anywhere, also at the end of a long text."""
     random.seed(seed)
@@ -64,3 +74,24 @@ def test_network_equals_a_plain_one():
             strongest.append(np.max(spots, axis=0))
         plain = np.maximum(np.concatenate(strongest), 0) @ model.output[1:] + model.output[0]
         assert abs(plain - value) < 1e-4
+
+
+def test_every_labelled_text_counts_for_the_model(spark):
+    rows = [(i, f"only{i} {'bad' if i % 2 else 'good'} word{i % 700} {'der' if i % 3 else 'the'}", "de" if i % 3 else "en", i % 2) for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity_model(docs.drop("toxic"), docs.select("doc_id", "toxic"), steps=1)
+    held = Counter(word for _, text, _, _ in rows for word in text.split())
+    place = {word: toxicity._word_rows(pa.array([word]), model.slots, model.prints)[0][0] for word in held}
+    assert {word for word in held if place[word]} == {word for word in held if held[word] * toxicity.COMMON >= 2500}
+    for k, lang in enumerate(["de", "en"]):
+        times = Counter(word for _, text, own, _ in rows if own == lang for word in text.split() if place[word])
+        total = sum(times[word] + 0.1 for word in held if place[word])
+        for word in filter(place.get, held):
+            assert abs(model.languages[k, place[word]] - np.log((times[word] + 0.1) / total)) < 1e-4
+
+
+def test_blocks_learn_together(spark):
+    rows, apart = _texts(900, 4).reset_index(names="doc_id"), _texts(300, 5)
+    docs = spark.createDataFrame(rows)
+    model = toxicity.fit_toxicity_model(docs.drop("toxic"), docs.select("doc_id", "toxic"), block_bytes=400_000, steps=1500)
+    assert _right(model, apart) > 0.95
